@@ -351,3 +351,126 @@ def clean_film_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned, _ = clean_export(read_export(spark, data_dir), fresh_path(spark, "film_cleaned"))
     return cleaned
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The reports above restated in plain SQL (DuckDB dialect, tables registered as
+# views under their names), used as independent checks of the Spark jobs.
+
+_NA_LIST = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in __import__("trendmill.functions.text", fromlist=["NA_TOKENS"]).NA_TOKENS) + ")"
+_WS = r"[ \t\n\x0B\f\r]"
+_DECIMAL = _WS + r"*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)" + _WS + "*"
+
+
+def _na(col: str) -> str:
+    return f"CASE WHEN {col} IN {_NA_LIST} THEN NULL ELSE {col} END"
+
+
+def _num(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '{_DECIMAL}') THEN TRY_CAST(regexp_extract({col}, '{_DECIMAL}', 1) AS DOUBLE) END"
+
+
+def _date(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
+
+
+READ_RAW_EXPORT_SQL = "SELECT id, " + ", ".join(f"{_na(c)} AS {c}" for c in RAW_EXPORT_SCHEMA.fieldNames()[1:]) + " FROM film_rows"
+
+DROP_DESCRIPTIVE_COLUMNS_SQL = (
+    "SELECT id, "
+    + ", ".join(f"{_na(c)} AS {c}" for c in ("vote_average", "vote_count", "release_date", "revenue", "runtime", "budget", "popularity", "genres"))
+    + " FROM film_rows"
+)
+
+COERCE_RELEASE_DATES_SQL = f"SELECT id, {_date(_na('release_date'))} AS release_date FROM film_rows"
+
+COERCE_MEASURES_SQL = "SELECT id, " + ", ".join(f"{_num(_na(c))} AS {c}" for c in REPORT_MEASURES) + " FROM film_rows"
+
+# Typed rows merged on their content, keeping the smallest id.
+DEDUP_FILM_ROWS_SQL = (
+    "SELECT min(id) AS id, vote_average, vote_count, release_date, revenue, runtime, budget, popularity, genres FROM ("
+    "SELECT id, "
+    + ", ".join(f"{_num(_na(c))} AS {c}" for c in ("vote_average", "vote_count"))
+    + f", {_date(_na('release_date'))} AS release_date, "
+    + ", ".join(f"{_num(_na(c))} AS {c}" for c in ("revenue", "runtime", "budget", "popularity"))
+    + f", {_na('genres')} AS genres FROM film_rows) t "
+    "GROUP BY vote_average, vote_count, release_date, revenue, runtime, budget, popularity, genres"
+)
+
+_MEASURE_NAMES = "(VALUES " + ", ".join(f"({i}, '{c}')" for i, c in enumerate(REPORT_MEASURES)) + ") AS names(pos, column_name)"
+
+# Exact interpolated median per measure: the mean of the values at the two middle ranks.
+MEASURE_MEDIANS_SQL = f"""
+WITH merged AS ({DEDUP_FILM_ROWS_SQL}),
+long AS (UNPIVOT merged ON {", ".join(REPORT_MEASURES)} INTO NAME column_name VALUE v),
+ranked AS (
+  SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) - 1 AS r,
+         count(*) OVER (PARTITION BY column_name) AS n
+  FROM long WHERE v IS NOT NULL),
+med AS (
+  SELECT column_name,
+         (max(v) FILTER (WHERE r = (n - 1) // 2) + max(v) FILTER (WHERE r = n // 2)) / 2 AS median_value
+  FROM ranked GROUP BY column_name)
+SELECT names.column_name, med.median_value FROM {_MEASURE_NAMES} LEFT JOIN med USING (column_name)
+"""
+
+MISSING_VALUE_LOG_SQL = (
+    f"WITH merged AS ({DEDUP_FILM_ROWS_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing FROM merged"
+        for c in ("vote_average", "vote_count", "revenue", "runtime", "budget", "popularity", "release_date", "genres")
+    )
+)
+
+_MEDIAN_PIVOT = ", ".join(f"max(median_value) FILTER (WHERE column_name = '{c}') AS m_{c}" for c in REPORT_MEASURES)
+
+IMPUTE_MEASURES_SQL = f"""
+WITH merged AS ({DEDUP_FILM_ROWS_SQL}),
+medians AS (SELECT {_MEDIAN_PIVOT} FROM ({MEASURE_MEDIANS_SQL}))
+SELECT id, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in REPORT_MEASURES)}
+FROM merged, medians
+"""
+
+DROP_UNDATED_ROWS_SQL = f"SELECT id, release_date FROM ({DEDUP_FILM_ROWS_SQL}) WHERE release_date IS NOT NULL"
+
+FILL_MISSING_GENRES_SQL = f"SELECT id, coalesce(genres, '') AS genres FROM ({DEDUP_FILM_ROWS_SQL}) WHERE release_date IS NOT NULL"
+
+RELEASE_DATE_PARTS_SQL = (
+    f"SELECT id, CAST(year(release_date) AS INTEGER) AS year, CAST(month(release_date) AS INTEGER) AS month "
+    f"FROM ({DEDUP_FILM_ROWS_SQL}) WHERE release_date IS NOT NULL"
+)
+
+DERIVE_PROFIT_SQL = f"""
+WITH merged AS ({DEDUP_FILM_ROWS_SQL}),
+medians AS (SELECT {_MEDIAN_PIVOT} FROM ({MEASURE_MEDIANS_SQL}))
+SELECT id, coalesce(revenue, m_revenue) - coalesce(budget, m_budget) AS profit
+FROM merged, medians WHERE release_date IS NOT NULL
+"""
+
+# Unicode white space as Java's (?U)\s sees it.
+_USPACE = r"[\s\p{Z}\x{85}\x{0B}]"
+
+# Genre tokens of dated records: cut at commas, strip Unicode white space, drop
+# empties; positions count kept tokens of each record (records may share an id).
+_TOKENS_CTE = f"""dated AS (
+  SELECT row_number() OVER () AS rid, id, string_split(coalesce(genres, ''), ',') AS parts
+  FROM ({DEDUP_FILM_ROWS_SQL}) WHERE release_date IS NOT NULL),
+pieces AS (SELECT rid, id, unnest(range(1, len(parts) + 1)) AS i, unnest(parts) AS piece FROM dated),
+toks AS (SELECT rid, id, i, regexp_replace(piece, '^{_USPACE}+|{_USPACE}+$', '', 'g') AS token FROM pieces WHERE true)"""
+
+SPLIT_GENRE_TOKENS_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT id, CAST(row_number() OVER (PARTITION BY rid ORDER BY i) AS INTEGER) AS pos, token FROM toks WHERE token <> ''
+"""
+
+GENRE_VOCABULARY_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY token) - 1 AS INTEGER) AS idx, token
+FROM (SELECT DISTINCT token FROM toks WHERE token <> '')
+"""
+
+GENRE_TOTALS_AFTER_CLEANING_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT token AS genre, count(DISTINCT rid) AS n FROM toks WHERE token <> '' GROUP BY token
+"""
