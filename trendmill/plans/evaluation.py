@@ -81,3 +81,97 @@ def evaluate_runs(scored: DataFrame, group: list[str] = RUN) -> DataFrame:
 def evaluate_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric of every run in one report."""
     return evaluate_runs(scored_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The reports above restated in plain SQL (DuckDB dialect, tables registered as
+# views under their names), used as independent checks of the Spark jobs.
+
+_SCORED = "SELECT run_id, id, trend, prediction, CASE WHEN len(probability) >= 2 THEN probability[2] ELSE 0.0 END AS score FROM film_scores"
+
+POSITIVE_CLASS_PROBABILITY_SQL = f"SELECT run_id, id, score FROM ({_SCORED})"
+
+PREDICTION_ACCURACY_SQL = "SELECT run_id, count(*) AS n, avg(CASE WHEN prediction = trend THEN 1.0 ELSE 0.0 END) AS accuracy FROM film_scores GROUP BY run_id"
+
+CONFUSION_MATRIX_SQL = """
+WITH s AS (SELECT run_id, CAST(trend AS INTEGER) AS a, CAST(prediction AS INTEGER) AS p FROM film_scores),
+cls AS (SELECT run_id, a AS c FROM s UNION SELECT run_id, p FROM s),
+cnt AS (SELECT run_id, a, p, count(*) AS n FROM s GROUP BY run_id, a, p)
+SELECT x.run_id, x.c AS actual, y.c AS predicted, coalesce(cnt.n, 0) AS n
+FROM cls x JOIN cls y ON x.run_id = y.run_id
+LEFT JOIN cnt ON cnt.run_id = x.run_id AND cnt.a = x.c AND cnt.p = y.c
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH cells AS ({CONFUSION_MATRIX_SQL}),
+per AS (
+  SELECT run_id, actual AS c,
+         sum(n) FILTER (WHERE predicted = actual) AS tp,
+         sum(n) AS support
+  FROM cells GROUP BY run_id, actual),
+pred AS (SELECT run_id, predicted AS c, sum(n) AS pn FROM cells GROUP BY run_id, predicted),
+m AS (
+  SELECT per.run_id, CAST(per.c AS VARCHAR) AS class_name,
+         CASE WHEN pn = 0 THEN 0.0 ELSE tp / pn END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall,
+         CASE WHEN tp + pn + support = 0 THEN 0.0 ELSE 2 * tp / (pn + support) END AS f1,
+         CAST(support AS BIGINT) AS support
+  FROM per JOIN pred ON per.run_id = pred.run_id AND per.c = pred.c)
+SELECT * FROM m
+UNION ALL SELECT run_id, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM m GROUP BY run_id
+UNION ALL SELECT run_id, 'weighted avg',
+  sum(precision * support) / sum(support), sum(recall * support) / sum(support), sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT)
+FROM m GROUP BY run_id
+"""
+
+CUMULATIVE_SCORE_COUNTS_SQL = f"""
+WITH c AS (SELECT run_id, score, count(*) FILTER (WHERE trend = 1) AS pos, count(*) FILTER (WHERE trend = 0) AS neg FROM ({_SCORED}) GROUP BY run_id, score)
+SELECT run_id, score, pos, neg,
+  CAST(sum(pos) OVER (PARTITION BY run_id ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS tp,
+  CAST(sum(neg) OVER (PARTITION BY run_id ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS fp
+FROM c
+"""
+
+ROC_AUC_SQL = f"""
+SELECT run_id, CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+                    ELSE sum(CAST(neg AS DOUBLE) * (2 * tp - pos)) / (2.0 * sum(pos) * sum(neg)) END AS auc
+FROM ({CUMULATIVE_SCORE_COUNTS_SQL}) GROUP BY run_id
+"""
+
+ROC_CURVE_SQL = f"""
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY score DESC) AS i,
+         count(*) OVER (PARTITION BY run_id) AS m,
+         lead(pos) OVER (PARTITION BY run_id ORDER BY score DESC) AS npos,
+         lead(neg) OVER (PARTITION BY run_id ORDER BY score DESC) AS nneg,
+         sum(pos) OVER (PARTITION BY run_id) AS P, sum(neg) OVER (PARTITION BY run_id) AS N
+  FROM ({CUMULATIVE_SCORE_COUNTS_SQL})),
+kept AS (SELECT * FROM c WHERE i = 1 OR i = m OR NOT (pos = npos AND neg = nneg))
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY score DESC) AS INTEGER) AS point, score AS threshold,
+       CASE WHEN N = 0 THEN NULL ELSE fp / N END AS fpr, CASE WHEN P = 0 THEN NULL ELSE tp / P END AS tpr
+FROM kept
+UNION ALL
+SELECT DISTINCT run_id, 0, NULL, CASE WHEN N = 0 THEN NULL ELSE 0.0 END, CASE WHEN P = 0 THEN NULL ELSE 0.0 END FROM c
+"""
+
+_METRICS = ("n", "accuracy", "auc", "precision_0", "recall_0", "f1_0", "precision_1", "recall_1", "f1_1", "macro_f1", "weighted_f1")
+_METRIC_ROWS = ", ".join(f"('{m}')" for m in _METRICS)
+_METRIC_CASES = " ".join(f"WHEN '{m}' THEN CAST({m} AS DOUBLE)" for m in _METRICS)
+
+EVALUATE_SCORED_RUNS_SQL = f"""
+WITH acc AS ({PREDICTION_ACCURACY_SQL}), auc AS ({ROC_AUC_SQL}), rep AS ({CLASSIFICATION_REPORT_SQL}),
+w AS (
+  SELECT acc.run_id, CAST(acc.n AS DOUBLE) AS n, acc.accuracy, auc.auc,
+    (SELECT precision FROM rep WHERE rep.run_id = acc.run_id AND class_name = '0') AS precision_0,
+    (SELECT recall FROM rep WHERE rep.run_id = acc.run_id AND class_name = '0') AS recall_0,
+    (SELECT f1 FROM rep WHERE rep.run_id = acc.run_id AND class_name = '0') AS f1_0,
+    (SELECT precision FROM rep WHERE rep.run_id = acc.run_id AND class_name = '1') AS precision_1,
+    (SELECT recall FROM rep WHERE rep.run_id = acc.run_id AND class_name = '1') AS recall_1,
+    (SELECT f1 FROM rep WHERE rep.run_id = acc.run_id AND class_name = '1') AS f1_1,
+    (SELECT f1 FROM rep WHERE rep.run_id = acc.run_id AND class_name = 'macro avg') AS macro_f1,
+    (SELECT f1 FROM rep WHERE rep.run_id = acc.run_id AND class_name = 'weighted avg') AS weighted_f1
+  FROM acc LEFT JOIN auc ON acc.run_id = auc.run_id)
+SELECT run_id, metric, value FROM w, (VALUES {_METRIC_ROWS}) AS m(metric)
+CROSS JOIN LATERAL (SELECT CASE metric {_METRIC_CASES} END AS value)
+"""

@@ -83,3 +83,64 @@ def explore_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("scatter").alias("chart"), F.col("id").cast("string").alias("item"), F.col("vote_count").alias("x"), F.col("vote_average").alias("y")
     )
     return hist.unionByName(dens).unionByName(genres).unionByName(scatter)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The reports above restated in plain SQL (DuckDB dialect, tables registered as
+# views under their names), used as independent checks of the Spark jobs.
+
+
+def _histogram_sql(column: str, table: str = "film_features", measure: str | None = None) -> str:
+    """30 equal-width bins of ``column``; bin i holds lo + i*w <= v < lo + (i+1)*w, the last also the maximum."""
+    label = f"'{measure}' AS measure, " if measure else ""
+    return f"""
+SELECT {label}g.bin, g.lo, g.hi, count(vb.bin) AS n FROM (
+  SELECT CAST(i AS INTEGER) AS bin, L + i * w AS lo, L + (i + 1) * w AS hi FROM (
+    SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
+           ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
+    FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}) WHERE lo0 IS NOT NULL), range(30) t(i)) g
+LEFT JOIN (
+  SELECT CASE WHEN i0 > 0 AND x < L + i0 * w THEN i0 - 1 WHEN i0 < 29 AND x >= L + (i0 + 1) * w THEN i0 + 1 ELSE i0 END AS bin
+  FROM (SELECT {column} AS x, L, w, CAST(least(greatest(floor(({column} - L) / w), 0), 29) AS BIGINT) AS i0
+        FROM {table}, (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
+                              ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
+                       FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}))
+        WHERE {column} IS NOT NULL)) vb ON vb.bin = g.bin
+GROUP BY g.bin, g.lo, g.hi
+"""
+
+
+VOTE_AVERAGE_HISTOGRAM_SQL = _histogram_sql("vote_average")
+
+MEASURE_HISTOGRAMS_SQL = " UNION ALL ".join(f"({_histogram_sql(m, measure=m)})" for m in MEASURES)
+
+VOTE_AVERAGE_DENSITY_SQL = """
+WITH st AS (SELECT count(vote_average) AS n, stddev_samp(vote_average) AS s, min(vote_average) AS lo, max(vote_average) AS hi FROM film_features),
+p AS (SELECT n, s * pow(n, -0.2) AS h, lo, hi, (hi - lo) / 199 AS step FROM st WHERE n >= 2 AND s > 0),
+g AS (SELECT CAST(k AS INTEGER) AS idx, lo + k * step AS x, n, h, lo, hi FROM p, range(200) t(k)),
+d AS (SELECT idx, x, n, lo, hi, sum(exp(-pow(x - f.vote_average, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+      FROM g, film_features f WHERE f.vote_average IS NOT NULL GROUP BY idx, x, n, h, lo, hi)
+SELECT idx, x, density, density * n * (hi - lo) / 30 AS scaled FROM d
+"""
+
+_GENRES = (
+    "genre_action", "genre_adventure", "genre_animation", "genre_comedy", "genre_crime", "genre_documentary", "genre_drama",
+    "genre_family", "genre_fantasy", "genre_history", "genre_horror", "genre_music", "genre_mystery", "genre_romance",
+    "genre_science_fiction", "genre_thriller", "genre_tv_movie", "genre_war", "genre_western",
+)
+
+GENRE_TOTALS_SQL = (
+    " UNION ALL ".join(f"SELECT '{g}' AS genre, CAST(coalesce(sum({g}), 0) AS BIGINT) AS n FROM film_features" for g in _GENRES)
+    + " UNION ALL SELECT 'genre_rare', CAST(count(*) AS BIGINT) FROM film_features, ("
+    + "SELECT " + ", ".join(f"sum({g}) / count(*) < 0.05 AS r_{g}" for g in _GENRES) + " FROM film_features) r WHERE "
+    + " OR ".join(f"(r_{g} AND {g} > 0)" for g in _GENRES)
+    + " HAVING (SELECT " + " OR ".join(f"sum({g}) / count(*) < 0.05" for g in _GENRES) + " FROM film_features)"
+)
+
+BERNOULLI_SAMPLE_FILMS_SQL = "SELECT id FROM film_features WHERE ('0x' || substr(md5('42:sample:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 < 0.01"
+
+VOTE_SCATTER_SAMPLE_SQL = (
+    "SELECT id, vote_count, vote_average FROM film_features "
+    "WHERE ('0x' || substr(md5('42:sample:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 < 0.01"
+)

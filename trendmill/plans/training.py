@@ -345,3 +345,126 @@ def features_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "features_csv")
     write_csv(features_table(spark, data_dir), path)
     return read_typed_csv(spark, path)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The reports above restated in plain SQL (DuckDB dialect, tables registered as
+# views under their names), used as independent checks of the Spark jobs.
+
+# Indicator columns of the feature table, in table order.
+FEATURE_GENRES = (
+    "genre_action",
+    "genre_adventure",
+    "genre_animation",
+    "genre_comedy",
+    "genre_crime",
+    "genre_documentary",
+    "genre_drama",
+    "genre_family",
+    "genre_fantasy",
+    "genre_history",
+    "genre_horror",
+    "genre_music",
+    "genre_mystery",
+    "genre_romance",
+    "genre_science_fiction",
+    "genre_thriller",
+    "genre_tv_movie",
+    "genre_war",
+    "genre_western",
+)
+
+
+def _uniform_sql(salt: str = "") -> str:
+    return f"('0x' || substr(md5('42:{salt}' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296"
+
+
+# Lower median of profit: the value at 1-based position ceil(n / 2).
+PROFIT_THRESHOLD_EXACT_SQL = """
+SELECT (SELECT max(profit) FROM (
+          SELECT profit, row_number() OVER (ORDER BY profit) AS r, count(*) OVER () AS n
+          FROM film_features WHERE profit IS NOT NULL) WHERE r = (n + 1) // 2) AS threshold
+"""
+
+LABEL_TREND_SQL = f"""
+SELECT id, CAST(CASE WHEN profit >= t.threshold THEN 1 ELSE 0 END AS INTEGER) AS trend
+FROM film_features, ({PROFIT_THRESHOLD_EXACT_SQL}) t
+"""
+
+DROP_LEAKAGE_COLUMNS_SQL = f"""
+SELECT f.id, vote_average, vote_count, runtime, {", ".join(FEATURE_GENRES)}, l.trend
+FROM film_features f JOIN ({LABEL_TREND_SQL}) l ON f.id = l.id
+"""
+
+GENRE_PREVALENCE_SQL = " UNION ALL ".join(
+    f"SELECT '{g}' AS genre, CAST(sum({g}) AS BIGINT) AS n, sum({g}) / count(*) AS ratio, sum({g}) / count(*) < 0.05 AS is_rare FROM film_features"
+    for g in FEATURE_GENRES
+)
+
+_RARE_FLAGS = ", ".join(f"bool_or(is_rare) FILTER (WHERE genre = '{g}') AS r_{g}" for g in FEATURE_GENRES)
+
+FOLD_RARE_GENRES_SQL = f"""
+WITH prev AS ({GENRE_PREVALENCE_SQL}), r AS (SELECT {_RARE_FLAGS}, bool_or(is_rare) AS any_rare FROM prev)
+SELECT id, CAST(CASE WHEN {" OR ".join(f"(r_{g} AND {g} > 0)" for g in FEATURE_GENRES)} THEN 1 ELSE 0 END AS INTEGER) AS genre_rare
+FROM film_features, r WHERE r.any_rare
+"""
+
+FEATURE_LAYOUT_SQL = f"""
+WITH prev AS ({" UNION ALL ".join(f"SELECT {10 + i} AS o, * FROM ({GENRE_PREVALENCE_SQL}) WHERE genre = '{g}'" for i, g in enumerate(FEATURE_GENRES))}),
+feats AS (
+  SELECT 0 AS o, 'vote_average' AS feature UNION ALL SELECT 1, 'vote_count' UNION ALL SELECT 2, 'runtime'
+  UNION ALL SELECT o, genre FROM prev WHERE NOT is_rare
+  UNION ALL SELECT 1000, 'genre_rare' WHERE EXISTS (SELECT 1 FROM prev WHERE is_rare))
+SELECT CAST(row_number() OVER (ORDER BY o) - 1 AS INTEGER) AS pos, feature FROM feats
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT id, CASE WHEN {_uniform_sql()} < 0.8 THEN 'train' ELSE 'test' END AS split FROM film_features"
+
+_TRAINING_ROWS = f"SELECT l.id, l.trend FROM ({LABEL_TREND_SQL}) l JOIN ({TRAIN_TEST_SPLIT_SQL}) s ON l.id = s.id WHERE s.split = 'train'"
+
+CLASS_BALANCE_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE trend = 0) AS n0, count(*) FILTER (WHERE trend = 1) AS n1 FROM ({_TRAINING_ROWS}))
+SELECT 0 AS trend, n0 AS n, CASE WHEN n1 = 0 THEN NULL ELSE n0 / n1 END AS ratio FROM c
+UNION ALL SELECT 1, n1, CASE WHEN n1 = 0 THEN NULL ELSE n0 / n1 END FROM c
+"""
+
+# Poisson copy counts: the smallest k with P(X <= k) >= u, X ~ Poisson(n0 / n1).
+RESAMPLE_POSITIVE_CLASS_SQL = f"""
+WITH tr AS ({_TRAINING_ROWS}),
+c AS (SELECT CAST(count(*) FILTER (WHERE trend = 0) AS DOUBLE) / count(*) FILTER (WHERE trend = 1) AS lam FROM tr),
+ks AS (SELECT unnest(range(0, CAST(lam + 50 * sqrt(lam) + 101 AS BIGINT))) AS k, lam FROM c),
+cdf AS (SELECT k, sum(exp(k * ln(lam) - lam - lgamma(k + 1))) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cp FROM ks),
+u AS (SELECT id, {_uniform_sql('resample:')} AS v FROM tr WHERE trend = 1)
+SELECT id, CAST((SELECT count(*) FROM cdf WHERE cp < u.v) AS INTEGER) AS copies FROM u
+"""
+
+REBALANCE_TRAINING_ROWS_SQL = f"""
+SELECT id, trend FROM ({_TRAINING_ROWS}) WHERE trend = 0
+UNION ALL
+SELECT id, 1 AS trend FROM (SELECT id, unnest(range(copies)) FROM ({RESAMPLE_POSITIVE_CLASS_SQL}))
+"""
+
+REBALANCED_CLASS_BALANCE_SQL = f"""
+WITH b AS ({REBALANCE_TRAINING_ROWS_SQL})
+SELECT 0 AS trend, count(*) FILTER (WHERE trend = 0) AS n FROM b
+UNION ALL SELECT 1, count(*) FILTER (WHERE trend = 1) FROM b
+"""
+
+LABEL_GROUP_SUMMARY_SQL = f"""
+SELECT l.trend, count(*) AS n, avg(vote_average) AS mean_vote_average, avg(vote_count) AS mean_vote_count, avg(runtime) AS mean_runtime
+FROM film_features f JOIN ({LABEL_TREND_SQL}) l ON f.id = l.id GROUP BY l.trend
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM film_features ORDER BY id LIMIT 5"
+
+_SPARK_TYPE = "CASE any_value(typeof({c})) WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'INTEGER' THEN 'int' END"
+
+_FEATURE_TABLE_COLUMNS = (
+    "id", "vote_average", "vote_count", "release_date", "revenue", "runtime", "budget", "popularity", "year", "month", "profit",
+) + FEATURE_GENRES
+
+FEATURE_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_SPARK_TYPE.format(c=c)} AS data_type, count({c}) AS non_null, count(*) - count({c}) AS nulls FROM film_features"
+    for c in _FEATURE_TABLE_COLUMNS
+)
