@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +93,17 @@ def exact_medians(df: DataFrame, columns: list[str], kind: str = "interpolated",
         return {}
     eps = 1.0 / accuracy
     probs = [max(0.0, 0.5 - 4 * eps), min(1.0, 0.5 + 4 * eps)]
+    # Both passes read only these columns; keep them (and not the upstream
+    # shuffle) for the second pass.  Cached blocks lost with an executor are
+    # recomputed from lineage.
+    df = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_medians(df, columns, kind, accuracy, probs)
+    finally:
+        df.unpersist()
+
+
+def _exact_medians(df: DataFrame, columns: list[str], kind: str, accuracy: int, probs: list[float]) -> dict[str, float | None]:
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")

@@ -1,0 +1,8 @@
+"""Streaming: intentionally empty.
+
+Every job of the library reads bounded tables (catalog exports, the feature
+table, stored scoring runs) and finishes; there is no stream, watermark or
+stateful operator to rebuild.  The batch operators take any DataFrame, so a
+``foreachBatch`` sink can apply them to micro-batches if scored rows ever
+arrive as a stream.
+"""
