@@ -33,7 +33,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.operators import metrics as M
 from trendmill.operators.features import (
     BASE_FEATURES,
     LABEL,
@@ -50,6 +49,7 @@ from trendmill.operators.features import (
 from trendmill.operators.model import forest, importance_frame, score_rows
 from trendmill.operators.sampling import class_counts, copy_counts, count_classes, rebalance, resample_ratio, split_label
 from trendmill.plans.cleaning import clean_export, read_export
+from trendmill.plans.evaluation import evaluate_runs
 from trendmill.session import fresh_path
 from trendmill.sources.catalog import read_table
 from trendmill.sources.csv import read_typed_csv, write_csv
@@ -155,22 +155,20 @@ def train_trend_model(
 
 
 def hold_out_metrics(run: TrainingRun) -> DataFrame:
-    """Rows ``(metric, value)``: training and test sizes, accuracy, AUC and per-class scores."""
+    """Rows ``(metric, value)``: training and test sizes, accuracy, AUC and per-class scores.
+
+    All test-set metrics come from one evaluation plan over the persisted
+    predictions (one action), the same operator that evaluates stored runs.
+    """
     spark = run.train.sparkSession
     preds = run.predictions.persist()
-    values: dict[str, float | None] = {"n_train": float(run.class_sizes["n0_after"] + run.class_sizes["n1_after"])}
-    acc = M.accuracy(preds, [], LABEL, "prediction").first()
-    values["n_test"] = float(acc["n"]) if acc else 0.0
-    values["accuracy"] = acc["accuracy"] if acc else None
-    auc = M.roc_auc(preds, [], LABEL, "score").first()
-    values["auc"] = auc["auc"] if auc else None
-    for r in M.class_report(M.confusion_cells(preds, [], LABEL, "prediction"), []).collect():
-        if r["class_name"] in ("0", "1"):
-            c = r["class_name"]
-            values[f"precision_{c}"] = r["precision"]
-            values[f"recall_{c}"] = r["recall"]
-            values[f"f1_{c}"] = r["f1"]
+    wanted = {"n": "n_test", "accuracy": "accuracy", "auc": "auc"}
+    wanted.update({f"{m}_{c}": f"{m}_{c}" for c in ("0", "1") for m in ("precision", "recall", "f1")})
+    scored = preds.withColumn("__run", F.lit("hold_out"))
+    found = {wanted[r["metric"]]: r["value"] for r in evaluate_runs(scored, ["__run"]).collect() if r["metric"] in wanted}
     preds.unpersist()
+    values = {"n_train": float(run.class_sizes["n0_after"] + run.class_sizes["n1_after"]), **found}
+    values.setdefault("n_test", 0.0)
     return spark.createDataFrame([(m, None if values.get(m) is None else float(values[m])) for m in METRIC_ORDER], "metric string, value double")
 
 
