@@ -14,7 +14,6 @@ brought to the driver.
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.ml import Estimator, Model
@@ -258,14 +257,9 @@ class RareCategoryFolderModel(Model, HasInputCols, HasOutputCol, DefaultParamsRe
 
 def assemble(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
     """Add a feature vector built from ``features`` in order; NULL or text in a feature fails the job."""
-    safe = [f for f in features]
-    return VectorAssembler(inputCols=safe, outputCol=output, handleInvalid="error").transform(df)
+    return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="error").transform(df)
 
 
 def vector_as_array(column: str) -> "F.Column":
     """A vector column as ``array<double>``, JVM-side."""
     return vector_to_array(F.col(column))
-
-
-def is_nan_or_none(value: float | None) -> bool:
-    return value is None or (isinstance(value, float) and math.isnan(value))

@@ -56,7 +56,7 @@ def resample_ratio(n0: int, n1: int) -> float:
     return n0 / n1
 
 
-def copy_counts(df: DataFrame, lam: float, seed: int = 42, key: str = "id") -> "F.Column":
+def copy_counts(lam: float, seed: int = 42, key: str = "id") -> "F.Column":
     """Copies of each row when sampling with replacement at rate ``lam``: a Poisson draw keyed by the row."""
     return poisson_quantile(keyed_uniform(key, seed, "resample"), lam)
 
@@ -65,7 +65,7 @@ def resample_with_replacement(df: DataFrame, lam: float, seed: int = 42, key: st
     """Sample rows with replacement at rate ``lam`` (which may exceed 1); a row may appear many times."""
     if key is None:
         return df.sample(withReplacement=True, fraction=lam, seed=seed)
-    with_copies = df.withColumn("__copies", copy_counts(df, lam, seed, key))
+    with_copies = df.withColumn("__copies", copy_counts(lam, seed, key))
     # array_repeat(x, 0) is empty, so rows drawn zero times disappear here.
     repeated = with_copies.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies"))))
     return repeated.drop("__copies", "__copy")
@@ -90,7 +90,7 @@ def rebalance(
     n0, n1 = counts if counts is not None else count_classes(df, label)
     other = 1 - resample_label
     n_res, n_other = (n1, n0) if resample_label == 1 else (n0, n1)
-    lam = resample_ratio(n_other, n_res) if resample_label == 1 else resample_ratio(n_other, n_res)
+    lam = resample_ratio(n_other, n_res)
     report = {"n0_before": n0, "n1_before": n1, "ratio": lam, "resampled": True}
     if only_if_minority and n_res >= n_other:
         report["resampled"] = False

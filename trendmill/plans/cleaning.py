@@ -50,7 +50,6 @@ from trendmill.operators.explore import histogram
 from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, fit_vocabulary, token_rows
 from trendmill.operators.quantiles import approx_medians, exact_medians, medians_frame
 from trendmill.session import fresh_path
-from trendmill.sources.catalog import read_table
 from trendmill.sources.csv import RAW_EXPORT_SCHEMA, na_to_null, read_raw_csv, write_csv
 
 KEY = "id"
@@ -202,8 +201,7 @@ def drop_descriptive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's release date parsed leniently (valid ``yyyy-MM-dd`` or NULL)."""
-    typed = coerce_types(read_export(spark, data_dir).select(KEY, DATE_COLUMN))
-    return typed
+    return coerce_types(read_export(spark, data_dir).select(KEY, DATE_COLUMN))
 
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +233,7 @@ def missing_value_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged records with each measure's gaps filled by its median."""
-    merged = merged_records(spark, data_dir).persist()
+    merged = merged_records(spark, data_dir)
     filled = MedianImputer(list(MEASURE_COLUMNS)).fit(merged).transform(merged)
     return filled.select(KEY, *REPORT_MEASURES)
 
@@ -261,7 +259,7 @@ def release_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit (filled revenue minus filled budget) of each dated record."""
-    merged = merged_records(spark, data_dir).persist()
+    merged = merged_records(spark, data_dir)
     imputer = MedianImputer(["revenue", "budget"]).fit(merged)
     return add_profit(drop_missing(imputer.transform(merged))).select(KEY, "profit")
 
@@ -285,7 +283,7 @@ def genre_totals_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cleaned_vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin histogram of vote_average over all cleaned records (gaps filled, undated dropped)."""
-    merged = merged_records(spark, data_dir).select("vote_average", DATE_COLUMN).persist()
+    merged = merged_records(spark, data_dir).select("vote_average", DATE_COLUMN)
     filled = MedianImputer(["vote_average"]).fit(merged).transform(merged)
     return histogram(drop_missing(filled), "vote_average", 30)
 

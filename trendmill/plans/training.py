@@ -253,21 +253,21 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_positive_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy count of each class-1 training row when class 1 is resampled with replacement."""
-    train = _training_rows(spark, data_dir).persist()
+    train = _training_rows(spark, data_dir)
     n0, n1 = count_classes(train, LABEL)
     lam = resample_ratio(n0, n1)
-    return train.where(F.col(LABEL) == 1).select(KEY, copy_counts(train, lam, SEED, KEY).alias("copies"))
+    return train.where(F.col(LABEL) == 1).select(KEY, copy_counts(lam, SEED, KEY).alias("copies"))
 
 
 def rebalance_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebalanced training rows: class 0 once, class 1 repeated by its copy count."""
-    balanced, _ = rebalance(_training_rows(spark, data_dir).persist(), LABEL, 1, SEED, KEY)
+    balanced, _ = rebalance(_training_rows(spark, data_dir), LABEL, 1, SEED, KEY)
     return balanced.select(KEY, LABEL)
 
 
 def rebalanced_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts after rebalancing, repeats counted."""
-    balanced, _ = rebalance(_training_rows(spark, data_dir).persist(), LABEL, 1, SEED, KEY)
+    balanced, _ = rebalance(_training_rows(spark, data_dir), LABEL, 1, SEED, KEY)
     return class_counts(balanced, LABEL)
 
 
