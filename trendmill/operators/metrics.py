@@ -32,27 +32,95 @@ def accuracy(df: DataFrame, group: list[str], label: str = "trend", prediction:
     return df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 
+def _cell_lists(df: DataFrame, group: list[str], label: str, prediction: str) -> DataFrame:
+    """Rows ``(*group, cells)``: each group's list of ``(actual, predicted, n)`` counts.
+
+    Counting is a partial aggregate over the rows; the list per group holds one
+    entry per (actual, predicted) pair present, so its size is bounded by the
+    number of classes squared, whatever the group's row count.
+    """
+    counts = df.groupBy(*group, F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.groupBy(*group).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
+
+
+def _cell_sum(cells: Column, keep) -> Column:
+    return F.aggregate(F.filter(cells, keep), F.lit(0).cast("long"), lambda acc, c: acc + c["n"])
+
+
+def _classes(cells: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(cells, lambda c: F.array(c["actual"], c["predicted"])))))
+
+
+def _grid(cells: Column) -> Column:
+    """Every (actual, predicted) pair of the group's classes with its count, 0 when absent."""
+    classes = _classes(cells)
+    return F.flatten(
+        F.transform(
+            classes,
+            lambda a: F.transform(
+                classes,
+                lambda p: F.struct(
+                    a.alias("actual"),
+                    p.alias("predicted"),
+                    _cell_sum(cells, lambda c: (c["actual"] == a) & (c["predicted"] == p)).alias("n"),
+                ),
+            ),
+        )
+    )
+
+
 def confusion_cells(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction") -> DataFrame:
     """Rows ``(*group, actual, predicted, n)`` over the group's classes, empty cells included.
 
-    A group's classes are the sorted union of its labels and predictions; the
-    grid per group is small (classes squared) and built by exploding that set.
+    A group's classes are the sorted union of its labels and predictions.
     """
-    cells = df.select(*group, F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted"))
-    counts = cells.groupBy(*group, "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    classes = (
-        counts.select(*group, F.explode(F.array("actual", "predicted")).alias("c"))
-        .groupBy(*group)
-        .agg(F.array_sort(F.collect_set("c")).alias("classes"))
-    )
-    grid = classes.select(*group, F.explode("classes").alias("actual"), "classes").select(*group, "actual", F.explode("classes").alias("predicted"))
-    return grid.join(counts, [*group, "actual", "predicted"], "left").select(*group, "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    lists = _cell_lists(df, group, label, prediction)
+    return lists.select(*group, F.explode(_grid(F.col("cells"))).alias("c")).select(*group, "c.actual", "c.predicted", F.col("c.n").cast("long").alias("n"))
 
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
+def _report_rows(cells: Column) -> Column:
+    """Per-class rows, then ``macro avg`` and ``weighted avg``, from a group's cell list."""
+    classes = _classes(cells)
+
+    def per_class(k: Column) -> Column:
+        tp = _cell_sum(cells, lambda c: (c["actual"] == k) & (c["predicted"] == k))
+        support = _cell_sum(cells, lambda c: c["actual"] == k)
+        pred = _cell_sum(cells, lambda c: c["predicted"] == k)
+        return F.struct(
+            k.cast("string").alias("class_name"),
+            _ratio(tp, pred).alias("precision"),
+            _ratio(tp, support).alias("recall"),
+            _ratio(2 * tp, pred + support).alias("f1"),
+            support.alias("support"),
+        )
+
+    per = F.transform(classes, per_class)
+    total = F.aggregate(per, F.lit(0).cast("long"), lambda acc, x: acc + x["support"])
+    count = F.size(per).cast("double")
+
+    def mean(field: str) -> Column:
+        return F.aggregate(per, F.lit(0.0), lambda acc, x: acc + x[field]) / count
+
+    def weighted(field: str) -> Column:
+        return _ratio(F.aggregate(per, F.lit(0.0), lambda acc, x: acc + x[field] * x["support"]), total)
+
+    macro = F.struct(F.lit("macro avg").alias("class_name"), mean("precision").alias("precision"), mean("recall").alias("recall"), mean("f1").alias("f1"), total.alias("support"))
+    wavg = F.struct(
+        F.lit("weighted avg").alias("class_name"),
+        weighted("precision").alias("precision"),
+        weighted("recall").alias("recall"),
+        weighted("f1").alias("f1"),
+        total.alias("support"),
+    )
+    return F.concat(per, F.array(macro, wavg))
+
+
 def class_report(cells: DataFrame, group: list[str]) -> DataFrame:
     """Rows ``(*group, class_name, precision, recall, f1, support)`` from confusion cells.
 
@@ -60,37 +128,18 @@ def class_report(cells: DataFrame, group: list[str]) -> DataFrame:
     (weighted by support), both with the group's row count as support.  A zero
     denominator gives 0.
     """
-    c = cells.alias("c")
-    tp = c.where(F.col("actual") == F.col("predicted")).select(*group, F.col("actual").alias("cls"), F.col("n").alias("tp"))
-    support = c.groupBy(*group, F.col("actual").alias("cls")).agg(F.sum("n").alias("support"))
-    predicted = c.groupBy(*group, F.col("predicted").alias("cls")).agg(F.sum("n").alias("pred"))
-    per = tp.join(support, [*group, "cls"]).join(predicted, [*group, "cls"])
-    fp = F.col("pred") - F.col("tp")
-    fn = F.col("support") - F.col("tp")
-    per = per.select(
-        *group,
-        F.col("cls").cast("string").alias("class_name"),
-        _ratio(F.col("tp"), F.col("pred")).alias("precision"),
-        _ratio(F.col("tp"), F.col("support")).alias("recall"),
-        _ratio(2 * F.col("tp"), 2 * F.col("tp") + fp + fn).alias("f1"),
-        F.col("support").cast("long").alias("support"),
-    )
-    total = F.sum("support")
-    macro = per.groupBy(*group).agg(
-        F.lit("macro avg").alias("class_name"),
-        F.avg("precision").alias("precision"),
-        F.avg("recall").alias("recall"),
-        F.avg("f1").alias("f1"),
-        total.cast("long").alias("support"),
-    )
-    weighted = per.groupBy(*group).agg(
-        F.lit("weighted avg").alias("class_name"),
-        _ratio(F.sum(F.col("precision") * F.col("support")), total).alias("precision"),
-        _ratio(F.sum(F.col("recall") * F.col("support")), total).alias("recall"),
-        _ratio(F.sum(F.col("f1") * F.col("support")), total).alias("f1"),
-        total.cast("long").alias("support"),
-    )
-    return per.unionByName(macro).unionByName(weighted)
+    lists = cells.groupBy(*group).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
+    return report_from_lists(lists, group)
+
+
+def report_from_lists(lists: DataFrame, group: list[str]) -> DataFrame:
+    rows = lists.select(*group, F.explode(_report_rows(F.col("cells"))).alias("r"))
+    return rows.select(*group, "r.class_name", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long").alias("support"))
+
+
+def classification_report(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction") -> DataFrame:
+    """The class report straight from scored rows: one partial count, one small list per group."""
+    return report_from_lists(_cell_lists(df, group, label, prediction), group)
 
 
 def _bucket(score: Column, buckets: int) -> Column:
@@ -99,29 +148,57 @@ def _bucket(score: Column, buckets: int) -> Column:
 
 
 def descending_running_sums(
-    df: DataFrame, group: list[str], order: str, sums: list[str], buckets: int = SCORE_BUCKETS, index: str | None = None
+    df: DataFrame,
+    group: list[str],
+    order: str,
+    sums: list[str],
+    buckets: int = SCORE_BUCKETS,
+    index: str | None = None,
+    lead: tuple[str, ...] = (),
+    totals: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the group with ``order`` at or above this row's.
 
     ``df`` must hold one row per distinct ``order`` value within a group.
-    With ``index``, also add the 1-based position of the row in descending
-    order.  Windows run per (group, score bucket), never over a whole group.
+    Options:
+
+    * ``index``  -- also add the 1-based position of the row in descending order;
+    * ``lead``   -- also add ``next_<c>``, the value of ``c`` on the next row in
+      descending order (NULL on the last row of the group);
+    * ``totals`` -- also add ``total_<c>`` and ``total_rows`` of the whole group.
+
+    Windows over rows run per (group, score bucket), never over a whole group.
+    Everything that crosses a bucket boundary (offsets, the next bucket's first
+    row, group totals) comes from the table of bucket totals, which has at most
+    ``buckets`` rows per group.
     """
     b = df.withColumn("__b", _bucket(F.col(order), buckets))
-    totals = b.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums], F.count(F.lit(1)).alias("__t_rows"))
-    wb = Window.partitionBy(*group).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    first = [F.max_by(F.struct(*lead), F.col(order)).alias("__first")] if lead else []
+    per_bucket = b.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums], F.count(F.lit(1)).alias("__t_rows"), *first)
+    above = Window.partitionBy(*group).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
+    extra = []
+    if lead:
+        extra.append(F.lead("__first").over(Window.partitionBy(*group).orderBy(F.desc("__b"))).alias("__next_first"))
+    if totals:
+        whole = Window.partitionBy(*group)
+        extra += [F.sum(f"__t_{c}").over(whole).alias(f"total_{c}") for c in sums]
+        extra.append(F.sum("__t_rows").over(whole).alias("total_rows"))
+    offsets = per_bucket.select(
         *group,
         "__b",
-        *[F.coalesce(F.sum(f"__t_{c}").over(wb), F.lit(0)).alias(f"__o_{c}") for c in sums],
-        F.coalesce(F.sum("__t_rows").over(wb), F.lit(0)).alias("__o_rows"),
+        *[F.coalesce(F.sum(f"__t_{c}").over(above), F.lit(0)).alias(f"__o_{c}") for c in sums],
+        F.coalesce(F.sum("__t_rows").over(above), F.lit(0)).alias("__o_rows"),
+        *extra,
     )
     joined = b.join(offsets, [*group, "__b"])
-    w = Window.partitionBy(*group, "__b").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumns({f"cum_{c}": F.col(f"__o_{c}") + F.sum(c).over(w) for c in sums})
+    ordered = Window.partitionBy(*group, "__b").orderBy(F.desc(order))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined.withColumns({f"cum_{c}": F.col(f"__o_{c}") + F.sum(c).over(running) for c in sums})
     if index:
-        out = out.withColumn(index, (F.col("__o_rows") + F.row_number().over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("int"))
-    return out.drop("__b", "__o_rows", *[f"__o_{c}" for c in sums])
+        out = out.withColumn(index, (F.col("__o_rows") + F.row_number().over(ordered)).cast("int"))
+    if lead:
+        out = out.withColumns({f"next_{c}": F.coalesce(F.lead(c).over(ordered), F.col("__next_first")[c]) for c in lead})
+    return out.drop("__b", "__o_rows", "__next_first", *[f"__o_{c}" for c in sums])
 
 
 def score_counts(df: DataFrame, group: list[str], label: str = "trend", score: str = "score") -> DataFrame:
@@ -168,27 +245,28 @@ def roc_curve(df: DataFrame, group: list[str], label: str = "trend", score: str
     point's rise over it.  The origin (point 0, NULL threshold) goes first.
     Rates are NULL when their class is empty.
     """
-    cum = cumulative_counts(df, group, label, score, index="__i")
-    totals = cum.groupBy(*group).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"), F.max("__i").alias("__m"))
-    nxt = cum.select(*group, (F.col("__i") - 1).alias("__i"), F.col("pos").alias("__npos"), F.col("neg").alias("__nneg"))
-    pts = cum.join(totals, group).join(nxt, [*group, "__i"], "left")
-    interior = (F.col("__i") > 1) & (F.col("__i") < F.col("__m"))
-    same_rise = (F.col("pos") == F.col("__npos")) & (F.col("neg") == F.col("__nneg"))
-    kept = pts.where(~(interior & same_rise)).withColumn("__one", F.lit(1))
+    counts = score_counts(df, group, label, score)
+    cum = descending_running_sums(counts, group, score, ["pos", "neg"], index="__i", lead=("pos", "neg"), totals=True)
+    interior = (F.col("__i") > 1) & (F.col("__i") < F.col("total_rows"))
+    same_rise = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
+    kept = cum.where(~(interior & same_rise)).withColumn("__one", F.lit(1))
     numbered = descending_running_sums(kept, group, score, ["__one"])
-    rate = lambda num, den: F.when(F.col(den) == 0, F.lit(None).cast("double")).otherwise(F.col(num).cast("double") / F.col(den).cast("double"))
-    curve = numbered.select(
-        *group,
+
+    def rate(num: Column, den: str) -> Column:
+        return F.when(F.col(den) == 0, F.lit(None).cast("double")).otherwise(num.cast("double") / F.col(den).cast("double"))
+
+    point = F.struct(
         F.col("cum___one").cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
-        rate("fp", "__N").alias("fpr"),
-        rate("tp", "__P").alias("tpr"),
+        rate(F.col("cum_neg"), "total_neg").alias("fpr"),
+        rate(F.col("cum_pos"), "total_pos").alias("tpr"),
     )
-    origin = totals.select(
-        *group,
+    origin = F.struct(
         F.lit(0).alias("point"),
         F.lit(None).cast("double").alias("threshold"),
-        F.when(F.col("__N") == 0, F.lit(None).cast("double")).otherwise(F.lit(0.0)).alias("fpr"),
-        F.when(F.col("__P") == 0, F.lit(None).cast("double")).otherwise(F.lit(0.0)).alias("tpr"),
+        rate(F.lit(0), "total_neg").alias("fpr"),
+        rate(F.lit(0), "total_pos").alias("tpr"),
     )
-    return origin.unionByName(curve)
+    # The first point of each group also emits the origin, so no extra pass is needed for it.
+    points = F.when(F.col("__i") == 1, F.array(origin, point)).otherwise(F.array(point))
+    return numbered.select(*group, F.explode(points).alias("p")).select(*group, "p.point", "p.threshold", "p.fpr", "p.tpr")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendmill.functions.text import split_tokens
+from trendmill.functions.text import NA_TOKENS, split_tokens
 from trendmill.operators.cleaning import (
     DATE_COLUMN,
     GENRES_COLUMN,
@@ -49,7 +49,7 @@ from trendmill.operators.cleaning import (
 from trendmill.operators.explore import histogram
 from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, fit_vocabulary, token_rows
 from trendmill.operators.quantiles import approx_medians, exact_medians, medians_frame
-from trendmill.session import fresh_path
+from trendmill.session import fresh_path, stage_table
 from trendmill.sources.csv import RAW_EXPORT_SCHEMA, na_to_null, read_raw_csv, write_csv
 
 KEY = "id"
@@ -141,17 +141,19 @@ def merged_records(spark: SparkSession, data_dir: str, table: str = "film_rows")
 def clean_export(raw: DataFrame, out_path: str | None = None, cleaner: CatalogCleanerModel | None = None) -> tuple[DataFrame, CatalogCleanerModel]:
     """Clean a raw export; fit the cleaning state on it unless ``cleaner`` is given.
 
-    With ``out_path`` the cleaned table is written there as Parquet (replacing
-    earlier output) and the returned DataFrame reads it back, so later jobs
-    start from the written table instead of recomputing the cleaning.
+    Merged records are written once to the work folder, so the
+    de-duplication shuffle runs once and the median pass, the vocabulary pass
+    and the final projection each read only their columns.  With ``out_path``
+    the cleaned table is written there as Parquet (replacing earlier output)
+    and the returned DataFrame reads it back, so later jobs start from the
+    written table instead of recomputing the cleaning.
     """
-    prepared = prepare(raw).persist()
+    prepared = stage_table(prepare(raw), "merged_records")
     model = cleaner if cleaner is not None else CatalogCleaner().fit_prepared(prepared)
     cleaned = model.transform_prepared(prepared)
     if out_path is None:
         return cleaned, model
     cleaned.write.mode("overwrite").parquet(out_path)
-    prepared.unpersist()
     return raw.sparkSession.read.parquet(out_path), model
 
 
@@ -356,7 +358,7 @@ def clean_film_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # The reports above restated in plain SQL (DuckDB dialect, tables registered as
 # views under their names), used as independent checks of the Spark jobs.
 
-_NA_LIST = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in __import__("trendmill.functions.text", fromlist=["NA_TOKENS"]).NA_TOKENS) + ")"
+_NA_LIST = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS) + ")"
 _WS = r"[ \t\n\x0B\f\r]"
 _DECIMAL = _WS + r"*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)" + _WS + "*"
 

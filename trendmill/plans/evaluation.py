@@ -44,7 +44,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of each run, with macro and weighted averages."""
-    return M.class_report(M.confusion_cells(scored_rows(spark, data_dir), RUN, LABEL, "prediction"), RUN)
+    return M.classification_report(scored_rows(spark, data_dir), RUN, LABEL, "prediction")
 
 
 def cumulative_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def evaluate_runs(scored: DataFrame, group: list[str] = RUN) -> DataFrame:
     """Rows ``(*group, metric, value)``: n, accuracy, auc, per-class precision/recall/F1, macro and weighted F1."""
     acc = M.accuracy(scored, group, LABEL, "prediction")
     auc = M.roc_auc(scored, group, LABEL, "score")
-    report = M.class_report(M.confusion_cells(scored, group, LABEL, "prediction"), group)
+    report = M.classification_report(scored, group, LABEL, "prediction")
     pivoted = report.groupBy(*group).agg(
         *[F.max(F.when(F.col("class_name") == c, F.col(m))).alias(f"{m}_{c}") for c in ("0", "1") for m in ("precision", "recall", "f1")],
         F.max(F.when(F.col("class_name") == "macro avg", F.col("f1"))).alias("macro_f1"),

@@ -64,12 +64,21 @@ def vote_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All chart data of the 1% sample as rows ``(chart, item, x, y)``.
+    """All chart data of the 1% film sample as rows ``(chart, item, x, y)``."""
+    return chart_data(features_table(spark, data_dir), SAMPLE_FRACTION, SEED)
 
-    The sample is small by construction (1% of films) and is persisted once
-    for the four charts.
+
+def chart_data(df: DataFrame, fraction: float | None = SAMPLE_FRACTION, seed: int = SEED, key: str = "id") -> DataFrame:
+    """Rows ``(chart, item, x, y)`` of the four exploration charts over a keyed sample of ``df``.
+
+    Charts: ``histogram`` (item = bin, x = lower edge, y = count),
+    ``density`` (item = grid point, x, y = histogram-scaled density),
+    ``genre`` (item = indicator column, y = its sum) and ``scatter``
+    (item = id, x = vote_count, y = vote_average).  Counts are over the sample,
+    not scaled up.  ``fraction=None`` uses every row.  A sample (small by
+    construction) is persisted once for the four charts.
     """
-    sample = film_sample(spark, data_dir).persist()
+    sample = df if fraction is None else bernoulli_sample(df, fraction, seed, key).persist()
     hist = histogram(sample, "vote_average", 30).select(
         F.lit("histogram").alias("chart"), F.col("bin").cast("string").alias("item"), F.col("lo").alias("x"), F.col("n").cast("double").alias("y")
     )

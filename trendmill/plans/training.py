@@ -162,6 +162,7 @@ def hold_out_metrics(run: TrainingRun) -> DataFrame:
     """
     spark = run.train.sparkSession
     preds = run.predictions.persist()
+    preds.count()
     wanted = {"n": "n_test", "accuracy": "accuracy", "auc": "auc"}
     wanted.update({f"{m}_{c}": f"{m}_{c}" for c in ("0", "1") for m in ("precision", "recall", "f1")})
     scored = preds.withColumn("__run", F.lit("hold_out"))
