@@ -116,6 +116,10 @@ class TrainingRun:
     def forest(self):
         return self.pipeline.stages[-1]
 
+    def release(self) -> None:
+        """Drop the cached rebalanced training rows once the model is trained."""
+        self.balanced.unpersist()
+
 
 def train_trend_model(
     df: DataFrame,
@@ -284,37 +288,46 @@ def label_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _metrics_of(run: TrainingRun) -> DataFrame:
+    run.release()
+    return hold_out_metrics(run)
+
+
 def train_trend_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the trend forest on the feature table and report hold-out metrics."""
-    return hold_out_metrics(train_trend_model(features_table(spark, data_dir)))
+    return _metrics_of(train_trend_model(features_table(spark, data_dir)))
 
 
 def train_trend_forest_minority_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training job that resamples class 1 only when it is the smaller class."""
     run = train_trend_model(features_table(spark, data_dir), only_if_minority=True)
     log.info("resampling applied: %s", run.class_sizes["resampled"])
-    return hold_out_metrics(run)
+    return _metrics_of(run)
 
 
 def train_fit_on_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training job whose threshold and rare set are fitted on training rows only."""
-    return hold_out_metrics(train_trend_model(features_table(spark, data_dir), fit_on="train"))
+    return _metrics_of(train_trend_model(features_table(spark, data_dir), fit_on="train"))
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the trend forest: predicted class and class-1 probability."""
-    return train_trend_model(features_table(spark, data_dir)).predictions
+    run = train_trend_model(features_table(spark, data_dir))
+    run.release()
+    return run.predictions
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature of the trend forest, most important first."""
     run = train_trend_model(features_table(spark, data_dir))
+    run.release()
     return importance_frame(spark, run.forest, run.features)
 
 
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the trained forest, load it back and score the test rows with both copies."""
     run = train_trend_model(features_table(spark, data_dir))
+    run.release()
     reloaded = PipelineModel.load(run.model_path).stages[-1]
     before = score_rows(run.forest, run.test, [KEY]).select(KEY, F.col("score").alias("score_before"), F.col("prediction").alias("prediction_before"))
     after = score_rows(reloaded, run.test, [KEY]).select(KEY, F.col("score").alias("score_after"), F.col("prediction").alias("prediction_after"))
@@ -324,7 +337,7 @@ def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export (writing the cleaned table), then train and evaluate on it."""
     cleaned, _ = clean_export(read_export(spark, data_dir), fresh_path(spark, "film_cleaned"))
-    return hold_out_metrics(train_trend_model(cleaned))
+    return _metrics_of(train_trend_model(cleaned))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
