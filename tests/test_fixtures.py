@@ -174,3 +174,22 @@ def test_histogram_matches_numpy(spark):
     got = [r["n"] for r in sorted(histogram(df, "x").collect())]
     want, _ = np.histogram(vals, bins=30)
     assert got == list(want)
+
+
+def test_density_resolution_close_to_exact(spark):
+    import random
+
+    rnd = random.Random(5)
+    df = spark.createDataFrame([(rnd.gauss(5, 2),) for _ in range(3000)], "x double")
+    exact = {r["idx"]: r["density"] for r in kernel_density(df, "x").collect()}
+    rounded = {r["idx"]: r["density"] for r in kernel_density(df, "x", resolution=1e-4).collect()}
+    assert max(abs(exact[i] - rounded[i]) for i in exact) < 1e-4
+
+
+def test_running_sums_with_scores_outside_unit_range(spark):
+    rows = [("g", float(s), 1) for s in (-50, -3, 0, 7, 7.5, 120)]
+    df = spark.createDataFrame(rows, "g string, score double, c int")
+    for rng in ((0.0, 1.0), (-50.0, 120.0)):
+        out = sorted(M.descending_running_sums(df, ["g"], "score", ["c"], score_range=rng, index="i").collect(), key=lambda r: r["i"])
+        assert [r["score"] for r in out] == [120.0, 7.5, 7.0, 0.0, -3.0, -50.0]
+        assert [r["cum_c"] for r in out] == [1, 2, 3, 4, 5, 6]

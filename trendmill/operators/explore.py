@@ -94,14 +94,17 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     return multi_histogram(df, [column], bins).select("bin", "lo", "hi", "n")
 
 
-def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30) -> DataFrame:
+def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30, resolution: float | None = None) -> DataFrame:
     """Rows ``(idx, x, density, scaled)``: Gaussian kernel density on ``points`` grid points.
 
     Bandwidth is Scott's rule, ``s * n^(-1/5)`` with the sample standard
     deviation ``s``.  ``scaled`` multiplies by ``n * (max - min) / bins`` to
     overlay a histogram of counts.  No rows with fewer than two values or zero
     spread.  Values are first counted per distinct value, so the grid work
-    grows with distinct values, not rows.
+    grows with distinct values, not rows.  For a continuous column with very
+    many distinct values, ``resolution`` (a fraction of the range, e.g. 1e-4)
+    first rounds values to that grid, bounding the work by ``1 / resolution``
+    distinct values per grid point; the default keeps every value exact.
     """
     spark = df.sparkSession
     v = F.col(column).cast("double")
@@ -114,7 +117,10 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30
     h = s * n ** (-0.2)
     step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
-    counts = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    if resolution:
+        cell = (hi - lo) * resolution
+        v = F.lit(lo) + F.round((v - F.lit(lo)) / F.lit(cell)) * F.lit(cell)
+    counts = df.where(F.col(column).isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     grid = counts.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
     x = F.lit(lo) + F.col("idx").cast("double") * F.lit(step)
     contrib = F.col("c") * F.exp(-F.pow(x - F.col("v"), 2) / F.lit(2 * h * h))

@@ -142,9 +142,15 @@ def classification_report(df: DataFrame, group: list[str], label: str = "trend",
     return report_from_lists(_cell_lists(df, group, label, prediction), group)
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    """Monotone range bucket of a score; scores in [0, 1] spread over ``buckets`` ranges."""
-    return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
+def _bucket(score: Column, buckets: int, score_range: tuple[float, float] = (0.0, 1.0)) -> Column:
+    """Monotone range bucket of a score: ``score_range`` cut into ``buckets`` equal ranges.
+
+    Scores outside the range fall in the first or last bucket, which keeps
+    the order right; give the range of the scores so they spread out.
+    """
+    lo, hi = score_range
+    scaled = (score - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)
+    return F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
 def descending_running_sums(
@@ -156,6 +162,7 @@ def descending_running_sums(
     index: str | None = None,
     lead: tuple[str, ...] = (),
     totals: bool = False,
+    score_range: tuple[float, float] = (0.0, 1.0),
 ) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the group with ``order`` at or above this row's.
 
@@ -172,7 +179,7 @@ def descending_running_sums(
     row, group totals) comes from the table of bucket totals, which has at most
     ``buckets`` rows per group.
     """
-    b = df.withColumn("__b", _bucket(F.col(order), buckets))
+    b = df.withColumn("__b", _bucket(F.col(order), buckets, score_range))
     first = [F.max_by(F.struct(*lead), F.col(order)).alias("__first")] if lead else []
     per_bucket = b.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums], F.count(F.lit(1)).alias("__t_rows"), *first)
     above = Window.partitionBy(*group).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)

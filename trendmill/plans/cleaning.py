@@ -295,12 +295,11 @@ def cleaning_audit_of(raw: DataFrame) -> DataFrame:
     spark = raw.sparkSession
     n_read = raw.count()
     dropped = drop_columns(raw, keep=(KEY,))
-    prepared = prepare(raw).persist()
+    prepared = stage_table(prepare(raw), "merged_records")
     counts = prepared.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(DATE_COLUMN)).alias("dated")).first() if DATE_COLUMN in prepared.columns else None
     n_merged = counts["n"] if counts else prepared.count()
     n_dated = counts["dated"] if counts else n_merged
     model = CatalogCleaner().fit_prepared(prepared)
-    prepared.unpersist()
     width = len([c for c in dropped.columns if c != KEY])
     cleaned_cols = model.transform_prepared(prepared).columns
     n_features = len([c for c in cleaned_cols if c != KEY])
@@ -337,12 +336,11 @@ def apply_fitted_cleaning_to_legacy(spark: SparkSession, data_dir: str) -> DataF
     stage and loaded back before it is applied; nothing is fitted on the
     older export.
     """
-    prepared = merged_records(spark, data_dir).persist()
+    prepared = stage_table(merged_records(spark, data_dir), "merged_records")
     fitted = CatalogCleaner().fit_prepared(prepared)
     path = fresh_path(spark, "cleaning_state")
     fitted.write().overwrite().save(path)
     reloaded = CatalogCleanerModel.load(path)
-    prepared.unpersist()
     return reloaded.transform(read_export(spark, data_dir, "legacy_film_rows"))
 
 

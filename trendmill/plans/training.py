@@ -46,6 +46,7 @@ from trendmill.operators.features import (
     threshold_value,
     vector_as_array,
 )
+from trendmill.operators.explore import group_summary
 from trendmill.operators.model import forest, importance_frame, score_rows
 from trendmill.operators.sampling import class_counts, copy_counts, count_classes, rebalance, resample_ratio, split_label
 from trendmill.plans.cleaning import clean_export, read_export
@@ -279,13 +280,7 @@ def rebalanced_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean votes and runtime of each label group."""
     df = features_table(spark, data_dir)
-    labelled_df = fit_labeler(df).transform(df)
-    return labelled_df.groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("vote_average").alias("mean_vote_average"),
-        F.avg("vote_count").alias("mean_vote_count"),
-        F.avg("runtime").alias("mean_runtime"),
-    )
+    return group_summary(fit_labeler(df).transform(df), LABEL, list(BASE_FEATURES))
 
 
 def _metrics_of(run: TrainingRun) -> DataFrame:
