@@ -100,13 +100,6 @@ def fill_constant(df: DataFrame, column: str = GENRES_COLUMN, value: str = "") -
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
 
 
-def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows ``(column_name, missing)``: NULLs per column, all columns in one pass."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(columns)])
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(columns)]))
-    return row.select(stacked.alias("s")).select("s.column_name", "s.missing")
-
-
 class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the exact median of each input column; its model fills NULLs with them.
 

@@ -43,10 +43,11 @@ from trendmill.operators.cleaning import (
     drop_missing,
     fill_constant,
     merge_duplicates,
-    null_counts,
     order_cleaned,
 )
 from trendmill.operators.explore import histogram
+from trendmill.operators.profiling import column_profile as profile_columns
+from trendmill.operators.profiling import null_counts, step_counts
 from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, fit_vocabulary, token_rows
 from trendmill.operators.quantiles import approx_medians, exact_medians, medians_frame
 from trendmill.session import fresh_path, stage_table
@@ -172,26 +173,9 @@ def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_csv(spark, path)
 
 
-def column_profile_of(df: DataFrame) -> DataFrame:
-    """Rows ``(column_name, data_type, non_null, nulls)`` for every column, in one pass."""
-    fields = df.schema.fields
-    row = df.agg(F.count(F.lit(1)).alias("__n"), *[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"c{i}").alias("non_null"))
-                for i, f in enumerate(fields)
-            ]
-        )
-    )
-    return row.select("__n", stacked.alias("s")).select(
-        "s.column_name", "s.data_type", F.col("s.non_null").cast("long").alias("non_null"), (F.col("__n") - F.col("s.non_null")).cast("long").alias("nulls")
-    )
-
-
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and non-null / null counts of every column of the raw export."""
-    return column_profile_of(read_raw_export(spark, data_dir))
+    return profile_columns(read_raw_export(spark, data_dir))
 
 
 def drop_descriptive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,15 +287,17 @@ def cleaning_audit_of(raw: DataFrame) -> DataFrame:
     width = len([c for c in dropped.columns if c != KEY])
     cleaned_cols = model.transform_prepared(prepared).columns
     n_features = len([c for c in cleaned_cols if c != KEY])
-    rows = [
-        (1, "read", n_read, len(raw.columns), 0),
-        (2, "drop_columns", n_read, width, 0),
-        (3, "coerce", n_read, width, 0),
-        (4, "dedup", n_merged, width, n_read - n_merged),
-        (5, "impute", n_merged, width, 0),
-        (6, "drop_undated", n_dated, width, n_merged - n_dated),
-        (7, "features", n_dated, n_features, 0),
-    ]
+    rows = step_counts(
+        [
+            ("read", n_read, len(raw.columns)),
+            ("drop_columns", n_read, width),
+            ("coerce", n_read, width),
+            ("dedup", n_merged, width),
+            ("impute", n_merged, width),
+            ("drop_undated", n_dated, width),
+            ("features", n_dated, n_features),
+        ]
+    )
     return spark.createDataFrame(rows, "step int, stage string, n_rows bigint, n_columns int, removed bigint")
 
 

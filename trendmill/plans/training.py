@@ -48,6 +48,7 @@ from trendmill.operators.features import (
 )
 from trendmill.operators.explore import group_summary
 from trendmill.operators.model import forest, importance_frame, score_rows
+from trendmill.operators.profiling import column_profile, preview
 from trendmill.operators.sampling import class_counts, copy_counts, count_classes, rebalance, resample_ratio, split_label
 from trendmill.plans.cleaning import clean_export, read_export
 from trendmill.plans.evaluation import evaluate_runs
@@ -337,14 +338,12 @@ def clean_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five films with the smallest id, all columns."""
-    return features_table(spark, data_dir).orderBy(KEY).limit(5)
+    return preview(features_table(spark, data_dir), 5, KEY)
 
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and non-null / null counts of every feature-table column."""
-    from trendmill.plans.cleaning import column_profile_of
-
-    return column_profile_of(features_table(spark, data_dir))
+    return column_profile(features_table(spark, data_dir))
 
 
 def features_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

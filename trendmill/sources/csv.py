@@ -76,16 +76,18 @@ def na_to_null(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_EXPORT_SCHEMA) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_EXPORT_SCHEMA, multi_line: bool = True) -> DataFrame:
     """Read a raw catalog export with a declared schema: ``id`` as bigint, all else text.
 
     Text is kept exactly (no trimming); whole-field missing-value tokens become
-    NULL.  Fails when the input does not exist.
+    NULL.  Fails when the input does not exist.  ``multi_line=False`` lets
+    Spark split large files across tasks, for exports known to have no line
+    breaks inside fields.
     """
     _require_path(spark, path)
     df = (
         spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
