@@ -52,3 +52,16 @@ def test_approx_median_within_rank_error(spark):
     at_or_below = sum(1 for x in a if x <= m)
     assert m in a
     assert below <= n / 2 + 0.01 * n and at_or_below >= n / 2 - 0.01 * n
+
+
+def test_bracket_miss_is_detected(spark):
+    import math
+
+    from trendmill.operators.quantiles import _ranked_values
+
+    df = spark.createDataFrame([(float(x),) for x in range(100)], "a double")
+    # A bracket entirely above the middle ranks: the ranks land on the -inf sentinel.
+    found = _ranked_values(df, ["a"], {"a": (49, 50)}, {"a": (70.0, 80.0)})
+    assert math.isinf(found["a"][0]) and math.isinf(found["a"][1])
+    assert _ranked_values(df, ["a"], {"a": (49, 50)}, {"a": (40.0, 60.0)})["a"] == (49.0, 50.0)
+    assert _ranked_values(df, ["a"], {"a": (49, 50)}, None)["a"] == (49.0, 50.0)

@@ -13,7 +13,8 @@ The exact medians here instead take two passes:
    count over the (few) distinct values per column finds the exact middle ranks.
 
 If the sketch's bracket misses a middle rank (it is verified, never trusted),
-the second pass is repeated without a bracket, which is exact on any data.
+the bracket is widened tenfold and the second pass repeated; after two
+widenings the pass runs without a bracket, which is exact on any data.
 """
 
 from __future__ import annotations
@@ -91,37 +92,43 @@ def exact_medians(df: DataFrame, columns: list[str], kind: str = "interpolated",
         raise ValueError(f"unknown median kind: {kind}")
     if not columns:
         return {}
-    eps = 1.0 / accuracy
-    probs = [max(0.0, 0.5 - 4 * eps), min(1.0, 0.5 + 4 * eps)]
     # Both passes read only these columns; keep them (and not the upstream
-    # shuffle) for the second pass.  Cached blocks lost with an executor are
+    # shuffle) for the later passes.  Cached blocks lost with an executor are
     # recomputed from lineage.
     df = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _exact_medians(df, columns, kind, accuracy, probs)
+        return _exact_medians(df, columns, kind, accuracy)
     finally:
         df.unpersist()
 
 
-def _exact_medians(df: DataFrame, columns: list[str], kind: str, accuracy: int, probs: list[float]) -> dict[str, float | None]:
+def _sketch(df: DataFrame, columns: list[str], accuracy: int, margin: float) -> tuple[dict[str, int], dict[str, tuple[float, float]]]:
+    """Non-null counts and a bracket ``[q(0.5 - margin), q(0.5 + margin)]`` per column, in one pass."""
+    probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs.append(F.count(v).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(v, probs, accuracy).alias(f"b{i}"))
+        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
+        aggs.append(F.percentile_approx(F.col(c), probs, accuracy).alias(f"b{i}"))
     row = df.agg(*aggs).first()
-    targets: dict[str, tuple[int, int]] = {}
-    brackets: dict[str, tuple[float, float]] = {}
-    for i, c in enumerate(columns):
-        n = row[f"n{i}"]
-        if n:
-            targets[c] = _middle_ranks(n, kind)
-            b = row[f"b{i}"]
-            brackets[c] = (b[0], b[1])
+    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
+    brackets = {c: (row[f"b{i}"][0], row[f"b{i}"][1]) for i, c in enumerate(columns) if row[f"n{i}"]}
+    return counts, brackets
+
+
+def _exact_medians(df: DataFrame, columns: list[str], kind: str, accuracy: int) -> dict[str, float | None]:
+    eps = 1.0 / accuracy
+    counts, brackets = _sketch(df, columns, accuracy, 4 * eps)
+    targets = {c: _middle_ranks(n, kind) for c, n in counts.items() if n}
     found = _ranked_values(df, columns, targets, brackets)
-    missed = [c for c, (a, b) in found.items() if a is None or b is None or math.isinf(a) or math.isinf(b)]
-    if missed:
-        found.update(_ranked_values(df, missed, {c: targets[c] for c in missed}, None))
+    # A bracket is verified, never trusted: a middle rank outside it shows up as
+    # an infinite sentinel.  Widen the bracket tenfold (still a small slice of
+    # the rows) and retry; only then count over every distinct value.
+    for widen in (40 * eps, 400 * eps, None):
+        missed = [c for c, (a, b) in found.items() if a is None or b is None or math.isinf(a) or math.isinf(b)]
+        if not missed:
+            break
+        wider = None if widen is None or widen >= 0.5 else _sketch(df, missed, accuracy, widen)[1]
+        found.update(_ranked_values(df, missed, {c: targets[c] for c in missed}, wider))
     result: dict[str, float | None] = {}
     for c in columns:
         if c not in found:
