@@ -6,10 +6,11 @@ The library takes a messy catalog export all the way to an evaluated classifier:
 * ``functions`` -- column expressions: missing-value tokens, lenient parsing,
   Unicode-aware token splitting, keyed pseudo-random numbers.
 * ``operators`` -- DataFrame-to-DataFrame building blocks and ``pyspark.ml``
-  stages: cleaning, quantiles, features, sampling, model, metrics, exploration.
+  stages: profiling, cleaning, quantiles, features, sampling, model, metrics,
+  exploration.
 * ``plans``     -- the composed jobs (clean, train, evaluate, explore) and one
   function per named report, each taking ``(spark, data_dir)``.
-* ``streaming`` -- incremental evaluation of scored rows as they arrive.
+* ``streaming`` -- empty: every input is a bounded table.
 
 Everything runs as Spark jobs; only small fitted state (medians, a vocabulary,
 a threshold, a rare-category list, a forest) is brought to the driver.
