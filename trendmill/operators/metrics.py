@@ -45,30 +45,65 @@ def _cell_lists(df: DataFrame, group: list[str], label: str, prediction: str) ->
     return counts.groupBy(*group).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
 
 
-def _cell_sum(cells: Column, keep) -> Column:
-    return F.aggregate(F.filter(cells, keep), F.lit(0).cast("long"), lambda acc, c: acc + c["n"])
-
-
-def _classes(cells: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.transform(cells, lambda c: F.array(c["actual"], c["predicted"])))))
-
-
-def _grid(cells: Column) -> Column:
-    """Every (actual, predicted) pair of the group's classes with its count, 0 when absent."""
-    classes = _classes(cells)
-    return F.flatten(
-        F.transform(
-            classes,
-            lambda a: F.transform(
-                classes,
-                lambda p: F.struct(
-                    a.alias("actual"),
-                    p.alias("predicted"),
-                    _cell_sum(cells, lambda c: (c["actual"] == a) & (c["predicted"] == p)).alias("n"),
-                ),
-            ),
-        )
-    )
+# The per-group work below runs on a group's cell list (one entry per
+# (actual, predicted) pair, at most classes squared), written as SQL
+# higher-order functions.
+
+# Sum of n over the cells matching a condition on cell ``c``.
+_CELL_SUM = "aggregate(filter(cells, c -> {cond}), 0L, (acc, c) -> acc + c.n)"
+
+# The group's classes: sorted union of actual and predicted values.
+_CLASSES = "array_sort(array_distinct(flatten(transform(cells, c -> array(c.actual, c.predicted)))))"
+
+# Every (actual, predicted) pair of the classes with its count, 0 when absent.
+_GRID = (
+    "flatten(transform(classes, a -> transform(classes, p -> named_struct("
+    "'actual', a, 'predicted', p, 'n', " + _CELL_SUM.format(cond="c.actual = a AND c.predicted = p") + "))))"
+)
+
+# Per class: true positives, support (actual) and predicted counts.
+_CLASS_COUNTS = (
+    "transform(classes, k -> named_struct('k', k, "
+    "'tp', " + _CELL_SUM.format(cond="c.actual = k AND c.predicted = k") + ", "
+    "'support', " + _CELL_SUM.format(cond="c.actual = k") + ", "
+    "'pred', " + _CELL_SUM.format(cond="c.predicted = k") + "))"
+)
+
+
+def _safe_div(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 THEN 0.0D ELSE CAST({num} AS DOUBLE) / {den} END"
+
+
+# Per class: precision, recall and F1 (0 when a denominator is 0).
+_PER_CLASS = (
+    "transform(counts, x -> named_struct('class_name', CAST(x.k AS STRING), "
+    "'precision', " + _safe_div("x.tp", "x.pred") + ", "
+    "'recall', " + _safe_div("x.tp", "x.support") + ", "
+    "'f1', " + _safe_div("2 * x.tp", "(x.pred + x.support)") + ", "
+    "'support', x.support))"
+)
+
+_TOTAL = "aggregate(per, 0L, (acc, x) -> acc + x.support)"
+
+
+def _mean(field: str) -> str:
+    return f"aggregate(per, 0.0D, (acc, x) -> acc + x.{field}) / size(per)"
+
+
+def _weighted(field: str) -> str:
+    return _safe_div(f"aggregate(per, 0.0D, (acc, x) -> acc + x.{field} * x.support)", "total")
+
+
+# Macro (plain mean over classes) and weighted (by support) averages.
+_AVERAGES = (
+    "array("
+    "named_struct('class_name', 'macro avg', "
+    + ", ".join(f"'{f}', {_mean(f)}" for f in ("precision", "recall", "f1"))
+    + ", 'support', total), "
+    "named_struct('class_name', 'weighted avg', "
+    + ", ".join(f"'{f}', {_weighted(f)}" for f in ("precision", "recall", "f1"))
+    + ", 'support', total))"
+)
 
 
 def confusion_cells(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction") -> DataFrame:
@@ -76,49 +111,8 @@ def confusion_cells(df: DataFrame, group: list[str], label: str = "trend", predi
 
     A group's classes are the sorted union of its labels and predictions.
     """
-    lists = _cell_lists(df, group, label, prediction)
-    return lists.select(*group, F.explode(_grid(F.col("cells"))).alias("c")).select(*group, "c.actual", "c.predicted", F.col("c.n").cast("long").alias("n"))
-
-
-def _ratio(num: Column, den: Column) -> Column:
-    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
-
-
-def _report_rows(cells: Column) -> Column:
-    """Per-class rows, then ``macro avg`` and ``weighted avg``, from a group's cell list."""
-    classes = _classes(cells)
-
-    def per_class(k: Column) -> Column:
-        tp = _cell_sum(cells, lambda c: (c["actual"] == k) & (c["predicted"] == k))
-        support = _cell_sum(cells, lambda c: c["actual"] == k)
-        pred = _cell_sum(cells, lambda c: c["predicted"] == k)
-        return F.struct(
-            k.cast("string").alias("class_name"),
-            _ratio(tp, pred).alias("precision"),
-            _ratio(tp, support).alias("recall"),
-            _ratio(2 * tp, pred + support).alias("f1"),
-            support.alias("support"),
-        )
-
-    per = F.transform(classes, per_class)
-    total = F.aggregate(per, F.lit(0).cast("long"), lambda acc, x: acc + x["support"])
-    count = F.size(per).cast("double")
-
-    def mean(field: str) -> Column:
-        return F.aggregate(per, F.lit(0.0), lambda acc, x: acc + x[field]) / count
-
-    def weighted(field: str) -> Column:
-        return _ratio(F.aggregate(per, F.lit(0.0), lambda acc, x: acc + x[field] * x["support"]), total)
-
-    macro = F.struct(F.lit("macro avg").alias("class_name"), mean("precision").alias("precision"), mean("recall").alias("recall"), mean("f1").alias("f1"), total.alias("support"))
-    wavg = F.struct(
-        F.lit("weighted avg").alias("class_name"),
-        weighted("precision").alias("precision"),
-        weighted("recall").alias("recall"),
-        weighted("f1").alias("f1"),
-        total.alias("support"),
-    )
-    return F.concat(per, F.array(macro, wavg))
+    lists = _cell_lists(df, group, label, prediction).withColumn("classes", F.expr(_CLASSES))
+    return lists.select(*group, F.explode(F.expr(_GRID)).alias("c")).select(*group, "c.actual", "c.predicted", F.col("c.n").cast("long").alias("n"))
 
 
 def class_report(cells: DataFrame, group: list[str]) -> DataFrame:
@@ -133,7 +127,14 @@ def class_report(cells: DataFrame, group: list[str]) -> DataFrame:
 
 
 def report_from_lists(lists: DataFrame, group: list[str]) -> DataFrame:
-    rows = lists.select(*group, F.explode(_report_rows(F.col("cells"))).alias("r"))
+    """Report rows from per-group cell lists, one small array step per column."""
+    steps = (
+        lists.withColumn("classes", F.expr(_CLASSES))
+        .withColumn("counts", F.expr(_CLASS_COUNTS))
+        .withColumn("per", F.expr(_PER_CLASS))
+        .withColumn("total", F.expr(_TOTAL))
+    )
+    rows = steps.select(*group, F.explode(F.concat(F.col("per"), F.expr(_AVERAGES))).alias("r"))
     return rows.select(*group, "r.class_name", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long").alias("support"))
 
 
@@ -200,12 +201,13 @@ def descending_running_sums(
     joined = b.join(offsets, [*group, "__b"])
     ordered = Window.partitionBy(*group, "__b").orderBy(F.desc(order))
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumns({f"cum_{c}": F.col(f"__o_{c}") + F.sum(c).over(running) for c in sums})
+    hidden = {"__b", "__o_rows", "__next_first", *[f"__o_{c}" for c in sums]}
+    cols = [F.col(f"`{c}`") for c in joined.columns if c not in hidden]
+    cols += [(F.col(f"__o_{c}") + F.sum(c).over(running)).alias(f"cum_{c}") for c in sums]
     if index:
-        out = out.withColumn(index, (F.col("__o_rows") + F.row_number().over(ordered)).cast("int"))
-    if lead:
-        out = out.withColumns({f"next_{c}": F.coalesce(F.lead(c).over(ordered), F.col("__next_first")[c]) for c in lead})
-    return out.drop("__b", "__o_rows", "__next_first", *[f"__o_{c}" for c in sums])
+        cols.append((F.col("__o_rows") + F.row_number().over(ordered)).cast("int").alias(index))
+    cols += [F.coalesce(F.lead(c).over(ordered), F.col("__next_first")[c]).alias(f"next_{c}") for c in lead]
+    return joined.select(*cols)
 
 
 def score_counts(df: DataFrame, group: list[str], label: str = "trend", score: str = "score") -> DataFrame:
