@@ -24,6 +24,15 @@ CASES = [
     (cleaning.split_genre_tokens, cleaning.SPLIT_GENRE_TOKENS_SQL),
     (cleaning.genre_vocabulary, cleaning.GENRE_VOCABULARY_SQL),
     (cleaning.genre_totals_after_cleaning, cleaning.GENRE_TOTALS_AFTER_CLEANING_SQL),
+    (cleaning.raw_csv_roundtrip, cleaning.RAW_CSV_ROUNDTRIP_SQL),
+    (cleaning.column_profile, cleaning.COLUMN_PROFILE_SQL),
+    (cleaning.cleaned_vote_histogram, cleaning.CLEANED_VOTE_HISTOGRAM_SQL),
+    (cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
+    (cleaning.clean_legacy_export, cleaning.CLEAN_LEGACY_EXPORT_SQL),
+    (cleaning.apply_fitted_cleaning_to_legacy, cleaning.APPLY_FITTED_CLEANING_TO_LEGACY_SQL),
+    (training.features_csv_roundtrip, training.FEATURES_CSV_ROUNDTRIP_SQL),
+    (training.assemble_feature_vector, training.ASSEMBLE_FEATURE_VECTOR_SQL),
+    (exploration.explore_feature_sample, exploration.EXPLORE_FEATURE_SAMPLE_SQL),
     (training.profit_threshold_exact, training.PROFIT_THRESHOLD_EXACT_SQL),
     (training.label_trend, training.LABEL_TREND_SQL),
     (training.drop_leakage_columns, training.DROP_LEAKAGE_COLUMNS_SQL),
@@ -59,6 +68,8 @@ TABLES = ("film_rows", "legacy_film_rows", "film_features", "film_scores")
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

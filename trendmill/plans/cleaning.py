@@ -458,3 +458,94 @@ GENRE_TOTALS_AFTER_CLEANING_SQL = f"""
 WITH {_TOKENS_CTE}
 SELECT token AS genre, count(DISTINCT rid) AS n FROM toks WHERE token <> '' GROUP BY token
 """
+
+# A raw CSV round trip returns exactly the rows of the raw export as read.
+RAW_CSV_ROUNDTRIP_SQL = READ_RAW_EXPORT_SQL
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{'bigint' if c == 'id' else 'string'}' AS data_type, "
+    f"count(x) AS non_null, count(*) - count(x) AS nulls FROM (SELECT {c if c == 'id' else _na(c)} AS x FROM film_rows)"
+    for c in RAW_EXPORT_SCHEMA.fieldNames()
+)
+
+# Medians over the merged main export, one row: m_<measure> per measure.
+_MAIN_MEDIANS = f"(SELECT {_MEDIAN_PIVOT} FROM ({MEASURE_MEDIANS_SQL}))"
+
+def histogram_sql(column: str, table: str = "film_features", measure: str | None = None) -> str:
+    """30 equal-width bins of ``column``; bin i holds lo + i*w <= v < lo + (i+1)*w, the last also the maximum."""
+    label = f"'{measure}' AS measure, " if measure else ""
+    return f"""
+SELECT {label}g.bin, g.lo, g.hi, count(vb.bin) AS n FROM (
+  SELECT CAST(i AS INTEGER) AS bin, L + i * w AS lo, L + (i + 1) * w AS hi FROM (
+    SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
+           ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
+    FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}) WHERE lo0 IS NOT NULL), range(30) t(i)) g
+LEFT JOIN (
+  SELECT CASE WHEN i0 > 0 AND x < L + i0 * w THEN i0 - 1 WHEN i0 < 29 AND x >= L + (i0 + 1) * w THEN i0 + 1 ELSE i0 END AS bin
+  FROM (SELECT {column} AS x, L, w, CAST(least(greatest(floor(({column} - L) / w), 0), 29) AS BIGINT) AS i0
+        FROM {table}, (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
+                              ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
+                       FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}))
+        WHERE {column} IS NOT NULL)) vb ON vb.bin = g.bin
+GROUP BY g.bin, g.lo, g.hi
+"""
+
+
+# vote_average of every cleaned record: gaps filled with the median, undated dropped.
+_CLEANED_VOTES = (
+    f"(SELECT coalesce(vote_average, m_vote_average) AS vote_average FROM ({DEDUP_FILM_ROWS_SQL}), {_MAIN_MEDIANS} "
+    "WHERE release_date IS NOT NULL) cv"
+)
+
+CLEANED_VOTE_HISTOGRAM_SQL = histogram_sql("vote_average", _CLEANED_VOTES)
+
+# Legacy export: typed and merged on its own columns, ``video`` included.
+_LEGACY_MERGED = (
+    "SELECT min(id) AS id, vote_average, vote_count, release_date, revenue, runtime, popularity, video FROM ("
+    "SELECT id, "
+    + ", ".join(f"{_num(_na(c))} AS {c}" for c in ("vote_average", "vote_count"))
+    + f", {_date(_na('release_date'))} AS release_date, "
+    + ", ".join(f"{_num(_na(c))} AS {c}" for c in ("revenue", "runtime", "popularity"))
+    + f", {_na('video')} AS video FROM legacy_film_rows) t "
+    "GROUP BY vote_average, vote_count, release_date, revenue, runtime, popularity, video"
+)
+
+_LEGACY_MEASURES = ("vote_average", "vote_count", "revenue", "runtime", "popularity")
+
+_LEGACY_MEDIANS = f"""(
+  SELECT {", ".join(f"(max(v) FILTER (WHERE column_name = '{c}' AND r = (n - 1) // 2) + max(v) FILTER (WHERE column_name = '{c}' AND r = n // 2)) / 2 AS m_{c}" for c in _LEGACY_MEASURES)}
+  FROM (SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) - 1 AS r, count(*) OVER (PARTITION BY column_name) AS n
+        FROM (UNPIVOT ({_LEGACY_MERGED}) ON {", ".join(_LEGACY_MEASURES)} INTO NAME column_name VALUE v) WHERE v IS NOT NULL))"""
+
+
+def _legacy_cleaned(medians: str) -> str:
+    return (
+        "SELECT id, "
+        + ", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in ("vote_average", "vote_count"))
+        + ", release_date, "
+        + ", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in ("revenue", "runtime", "popularity"))
+        + ", video, CAST(year(release_date) AS INTEGER) AS year, CAST(month(release_date) AS INTEGER) AS month "
+        f"FROM ({_LEGACY_MERGED}), {medians} WHERE release_date IS NOT NULL"
+    )
+
+
+# The older export cleaned with medians fitted on itself.
+CLEAN_LEGACY_EXPORT_SQL = _legacy_cleaned(_LEGACY_MEDIANS)
+
+# The older export cleaned with the medians of the main export.
+APPLY_FITTED_CLEANING_TO_LEGACY_SQL = _legacy_cleaned(_MAIN_MEDIANS)
+
+CLEANING_AUDIT_SQL = f"""
+WITH raw AS (SELECT count(*) AS n FROM film_rows),
+merged AS (SELECT count(*) AS n, count(release_date) AS dated FROM ({DEDUP_FILM_ROWS_SQL})),
+vocab AS (SELECT count(*) AS v FROM ({GENRE_VOCABULARY_SQL}))
+SELECT CAST(step AS INTEGER) AS step, stage, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INTEGER) AS n_columns,
+       CAST(removed AS BIGINT) AS removed FROM (
+  SELECT 1 AS step, 'read' AS stage, raw.n AS n_rows, 24 AS n_columns, 0 AS removed FROM raw
+  UNION ALL SELECT 2, 'drop_columns', raw.n, 8, 0 FROM raw
+  UNION ALL SELECT 3, 'coerce', raw.n, 8, 0 FROM raw
+  UNION ALL SELECT 4, 'dedup', merged.n, 8, raw.n - merged.n FROM raw, merged
+  UNION ALL SELECT 5, 'impute', merged.n, 8, 0 FROM merged
+  UNION ALL SELECT 6, 'drop_undated', merged.dated, 8, merged.n - merged.dated FROM merged
+  UNION ALL SELECT 7, 'features', merged.dated, 10 + vocab.v, 0 FROM merged, vocab)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trendmill.operators.explore import category_totals, histogram, kernel_density, multi_histogram
 from trendmill.operators.features import indicator_columns
 from trendmill.operators.sampling import bernoulli_sample
+from trendmill.plans.cleaning import histogram_sql
 from trendmill.plans.training import features_table, fit_folder
 
 SAMPLE_FRACTION = 0.01
@@ -100,39 +101,24 @@ def chart_data(df: DataFrame, fraction: float | None = SAMPLE_FRACTION, seed: in
 # views under their names), used as independent checks of the Spark jobs.
 
 
-def _histogram_sql(column: str, table: str = "film_features", measure: str | None = None) -> str:
-    """30 equal-width bins of ``column``; bin i holds lo + i*w <= v < lo + (i+1)*w, the last also the maximum."""
-    label = f"'{measure}' AS measure, " if measure else ""
-    return f"""
-SELECT {label}g.bin, g.lo, g.hi, count(vb.bin) AS n FROM (
-  SELECT CAST(i AS INTEGER) AS bin, L + i * w AS lo, L + (i + 1) * w AS hi FROM (
-    SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
-           ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
-    FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}) WHERE lo0 IS NOT NULL), range(30) t(i)) g
-LEFT JOIN (
-  SELECT CASE WHEN i0 > 0 AND x < L + i0 * w THEN i0 - 1 WHEN i0 < 29 AND x >= L + (i0 + 1) * w THEN i0 + 1 ELSE i0 END AS bin
-  FROM (SELECT {column} AS x, L, w, CAST(least(greatest(floor(({column} - L) / w), 0), 29) AS BIGINT) AS i0
-        FROM {table}, (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS L,
-                              ((CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END) - (CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END)) / 30 AS w
-                       FROM (SELECT min({column}) AS lo0, max({column}) AS hi0 FROM {table}))
-        WHERE {column} IS NOT NULL)) vb ON vb.bin = g.bin
-GROUP BY g.bin, g.lo, g.hi
-"""
-
+VOTE_AVERAGE_HISTOGRAM_SQL = histogram_sql("vote_average")
 
-VOTE_AVERAGE_HISTOGRAM_SQL = _histogram_sql("vote_average")
+MEASURE_HISTOGRAMS_SQL = " UNION ALL ".join(f"({histogram_sql(m, measure=m)})" for m in MEASURES)
 
-MEASURE_HISTOGRAMS_SQL = " UNION ALL ".join(f"({_histogram_sql(m, measure=m)})" for m in MEASURES)
-
-VOTE_AVERAGE_DENSITY_SQL = """
-WITH st AS (SELECT count(vote_average) AS n, stddev_samp(vote_average) AS s, min(vote_average) AS lo, max(vote_average) AS hi FROM film_features),
+def density_sql(column: str = "vote_average", table: str = "film_features") -> str:
+    """Gaussian kernel density of ``column`` on 200 points (Scott bandwidth), scaled by n * range / 30."""
+    return f"""
+WITH st AS (SELECT count({column}) AS n, stddev_samp({column}) AS s, min({column}) AS lo, max({column}) AS hi FROM {table}),
 p AS (SELECT n, s * pow(n, -0.2) AS h, lo, hi, (hi - lo) / 199 AS step FROM st WHERE n >= 2 AND s > 0),
 g AS (SELECT CAST(k AS INTEGER) AS idx, lo + k * step AS x, n, h, lo, hi FROM p, range(200) t(k)),
-d AS (SELECT idx, x, n, lo, hi, sum(exp(-pow(x - f.vote_average, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
-      FROM g, film_features f WHERE f.vote_average IS NOT NULL GROUP BY idx, x, n, h, lo, hi)
+d AS (SELECT idx, x, n, lo, hi, sum(exp(-pow(x - f.dv, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+      FROM g, (SELECT {column} AS dv FROM {table}) f WHERE f.dv IS NOT NULL GROUP BY idx, x, n, h, lo, hi)
 SELECT idx, x, density, density * n * (hi - lo) / 30 AS scaled FROM d
 """
 
+
+VOTE_AVERAGE_DENSITY_SQL = density_sql()
+
 _GENRES = (
     "genre_action", "genre_adventure", "genre_animation", "genre_comedy", "genre_crime", "genre_documentary", "genre_drama",
     "genre_family", "genre_fantasy", "genre_history", "genre_horror", "genre_music", "genre_mystery", "genre_romance",
@@ -153,3 +139,13 @@ VOTE_SCATTER_SAMPLE_SQL = (
     "SELECT id, vote_count, vote_average FROM film_features "
     "WHERE ('0x' || substr(md5('42:sample:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 < 0.01"
 )
+
+_SAMPLED = "(SELECT * FROM film_features WHERE ('0x' || substr(md5('42:sample:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296 < 0.01) s"
+
+# Chart data of the 1% sample: histogram, scaled density, genre sums and the scatter.
+EXPLORE_FEATURE_SAMPLE_SQL = (
+    f"SELECT 'histogram' AS chart, CAST(bin AS VARCHAR) AS item, lo AS x, CAST(n AS DOUBLE) AS y FROM ({histogram_sql('vote_average', _SAMPLED)})"
+    f" UNION ALL SELECT 'density', CAST(idx AS VARCHAR), x, scaled FROM ({density_sql('vote_average', _SAMPLED)})"
+    + "".join(f" UNION ALL SELECT 'genre', '{g}', NULL, CAST(coalesce(sum({g}), 0) AS DOUBLE) FROM {_SAMPLED}" for g in _GENRES)
+    + f" UNION ALL SELECT 'scatter', CAST(id AS VARCHAR), vote_count, vote_average FROM {_SAMPLED}"
+)

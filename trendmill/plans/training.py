@@ -474,3 +474,18 @@ FEATURE_TABLE_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {_SPARK_TYPE.format(c=c)} AS data_type, count({c}) AS non_null, count(*) - count({c}) AS nulls FROM film_features"
     for c in _FEATURE_TABLE_COLUMNS
 )
+
+# A CSV round trip of the feature table returns the table itself.
+FEATURES_CSV_ROUNDTRIP_SQL = "SELECT * FROM film_features"
+
+# Features in layout order: base columns, non-rare indicators, then genre_rare when any genre is rare.
+ASSEMBLE_FEATURE_VECTOR_SQL = f"""
+WITH prev AS ({GENRE_PREVALENCE_SQL}), r AS (SELECT {_RARE_FLAGS}, bool_or(is_rare) AS any_rare FROM prev)
+SELECT f.id,
+  [CAST(vote_average AS DOUBLE), vote_count, runtime]
+  || list_transform(list_filter([{", ".join(f"{{'v': CAST({g} AS DOUBLE), 'k': NOT r_{g}}}" for g in FEATURE_GENRES)}], lambda x: x.k), lambda x: x.v)
+  || CASE WHEN any_rare THEN [CASE WHEN {" OR ".join(f"(r_{g} AND {g} > 0)" for g in FEATURE_GENRES)} THEN 1.0 ELSE 0.0 END] ELSE [] END
+  AS features,
+  l.trend
+FROM film_features f JOIN ({LABEL_TREND_SQL}) l ON f.id = l.id, r
+"""
