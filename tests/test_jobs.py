@@ -1,11 +1,10 @@
 """Reports without a plain-SQL form: checked by their laws, round trips and brute force."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from trendmill.plans import cleaning, evaluation, exploration, training
+from trendmill.plans import cleaning, exploration, training
 
 
 @pytest.fixture(scope="module")
