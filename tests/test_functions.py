@@ -6,6 +6,7 @@ from trendmill.functions import keyed_uniform, lenient_date, lenient_double, nul
 
 
 def test_lenient_double(spark):
+    # Made-up measure texts, deliberately malformed in the ways exports are.
     cases = [
         ("1000", 1000.0), ("1000.0", 1000.0), ("1e3", 1000.0), (" 12 ", 12.0), ("-3.5", -3.5), (".5", 0.5), ("5.", 5.0),
         ("+7", 7.0), ("1.234500e+07", 12345000.0), ("0", 0.0), ("NaN", None), ("inf", None), ("1,000", None), ("1d", None),
@@ -17,6 +18,7 @@ def test_lenient_double(spark):
 
 
 def test_lenient_date(spark):
+    # Made-up date texts, several deliberately invalid.
     cases = ["2019-02-28", "2019-02-30", "2019-04-31", "2019", "2019-3-7", "07/03/2019", "NaT", " 2019-01-01", "2020-02-29", None]
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     got = [None if r[0] is None else r[0].isoformat() for r in df.select(lenient_date("t")).collect()]

@@ -1,6 +1,5 @@
 """Reports without a plain-SQL form: checked by their laws, round trips and brute force."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,3 +143,14 @@ def test_genre_tokens_case_sensitive_columns(spark):
     assert model.getVocabulary() == ["Drama", "a.b", "drama", "rare"]
     assert len(set(c.lower() for c in out.columns)) == len(out.columns)
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1, 0, 1, 0), (2, 0, 1, 0, 1), (3, 0, 0, 0, 0)]
+
+
+def test_writes_never_replace_a_callers_path(spark, scratch):
+    from trendmill.sources.csv import write_csv
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, t string")
+    path = scratch + "/out"
+    write_csv(df, path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    write_csv(df, path, mode="overwrite")

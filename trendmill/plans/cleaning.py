@@ -139,22 +139,25 @@ def merged_records(spark: SparkSession, data_dir: str, table: str = "film_rows")
     return prepare(read_export(spark, data_dir, table))
 
 
-def clean_export(raw: DataFrame, out_path: str | None = None, cleaner: CatalogCleanerModel | None = None) -> tuple[DataFrame, CatalogCleanerModel]:
+def clean_export(
+    raw: DataFrame, out_path: str | None = None, cleaner: CatalogCleanerModel | None = None, mode: str = "errorifexists"
+) -> tuple[DataFrame, CatalogCleanerModel]:
     """Clean a raw export; fit the cleaning state on it unless ``cleaner`` is given.
 
     Merged records are written once to the work folder, so the
     de-duplication shuffle runs once and the median pass, the vocabulary pass
     and the final projection each read only their columns.  With ``out_path``
-    the cleaned table is written there as Parquet (replacing earlier output)
-    and the returned DataFrame reads it back, so later jobs start from the
-    written table instead of recomputing the cleaning.
+    the cleaned table is written there as Parquet and the returned DataFrame
+    reads it back, so later jobs start from the written table instead of
+    recomputing the cleaning; an existing table there is an error unless
+    ``mode="overwrite"`` asks to replace it.
     """
     prepared = stage_table(prepare(raw), "merged_records")
     model = cleaner if cleaner is not None else CatalogCleaner().fit_prepared(prepared)
     cleaned = model.transform_prepared(prepared)
     if out_path is None:
         return cleaned, model
-    cleaned.write.mode("overwrite").parquet(out_path)
+    cleaned.write.mode(mode).parquet(out_path)
     return raw.sparkSession.read.parquet(out_path), model
 
 
@@ -325,7 +328,7 @@ def apply_fitted_cleaning_to_legacy(spark: SparkSession, data_dir: str) -> DataF
     prepared = stage_table(merged_records(spark, data_dir), "merged_records")
     fitted = CatalogCleaner().fit_prepared(prepared)
     path = fresh_path(spark, "cleaning_state")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     reloaded = CatalogCleanerModel.load(path)
     return reloaded.transform(read_export(spark, data_dir, "legacy_film_rows"))
 

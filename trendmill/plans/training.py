@@ -155,7 +155,8 @@ def train_trend_model(
     assembler = VectorAssembler(inputCols=layout, outputCol="features", handleInvalid="error")
     pipeline = PipelineModel([labeler, folder, assembler, model])
     path = model_path or fresh_path(spark, "trend_model")
-    pipeline.write().overwrite().save(path)
+    # A caller's path must be free: the run never deletes what it did not write.
+    pipeline.write().save(path)
     predictions = score_rows(model, test, [key, LABEL])
     return TrainingRun(pipeline, layout, labeler.getThreshold(), folder.getRareCols(), train, test, balanced, predictions, sizes, path)
 

@@ -52,5 +52,5 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     recomputation, and each pass reads only the columns it needs.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -107,14 +107,15 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.option("inferSchema", "true").csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier output at ``path``.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a CSV folder with a header at ``path``.
 
     Fields holding the delimiter, quotes or line breaks are quoted and quotes
-    doubled; leading and trailing spaces are kept.
+    doubled; leading and trailing spaces are kept.  An existing folder is an
+    error unless the caller passes ``mode="overwrite"`` to replace it.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
