@@ -193,3 +193,22 @@ def test_running_sums_with_scores_outside_unit_range(spark):
         out = sorted(M.descending_running_sums(df, ["g"], "score", ["c"], score_range=rng, index="i").collect(), key=lambda r: r["i"])
         assert [r["score"] for r in out] == [120.0, 7.5, 7.0, 0.0, -3.0, -50.0]
         assert [r["cum_c"] for r in out] == [1, 2, 3, 4, 5, 6]
+
+
+def test_empty_inputs(spark):
+    from trendmill.operators.features import category_prevalence
+    from trendmill.operators.quantiles import approx_medians, exact_medians
+    from trendmill.plans.evaluation import evaluate_runs
+
+    feats = spark.createDataFrame([], "id bigint, vote_average double, profit double, genre_a int, genre_b int")
+    assert exact_medians(feats, ["vote_average", "profit"]) == {"vote_average": None, "profit": None}
+    assert approx_medians(feats, ["profit"]) == {"profit": None}
+    assert histogram(feats, "vote_average").count() == 0
+    assert kernel_density(feats, "vote_average").count() == 0
+    prev = category_prevalence(feats, ["genre_a", "genre_b"]).collect()
+    assert [(r["genre"], r["n"], r["ratio"]) for r in prev] == [("genre_a", 0, None), ("genre_b", 0, None)]
+    with pytest.raises(ValueError):
+        fit_labeler(feats)
+    scores = spark.createDataFrame([], "run_id string, trend int, prediction double, score double")
+    assert evaluate_runs(scores).count() == 0
+    assert M.roc_curve(scores, ["run_id"]).count() == 0

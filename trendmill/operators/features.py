@@ -201,7 +201,7 @@ def category_prevalence(df: DataFrame, columns: list[str], threshold: float = 0.
     stats = df.agg(*aggs)
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("genre"), F.col(f"s{i}").alias("n")) for i, c in enumerate(columns)]))
     rows = stats.select("total", stacked.alias("g")).select("g.genre", "g.n", "total")
-    ratio = F.col("n") / F.col("total")
+    ratio = F.try_divide(F.col("n").cast("double"), F.col("total").cast("double"))
     return rows.select("genre", "n", ratio.alias("ratio"), (ratio < F.lit(threshold)).alias("is_rare"))
 
 
