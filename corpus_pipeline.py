@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     The others get the language found as ``lang``.  Training uses the languages given.
     """
-    model = fit_languages(docs.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("label")))
+    model = fit_languages(docs.select(F.col("doc_id").alias("key"), "text", F.length("text").alias("chars"), F.col("lang").alias("label")))
     found = docs.select(*COLUMNS, model.identify(F.col("text")).alias("found"))
     sure = found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= 0.5))
     return sure.withColumn("lang", F.col("found.lang_pred")).select(COLUMNS)

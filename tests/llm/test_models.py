@@ -97,7 +97,7 @@ def test_decoding_drops_what_lies_below_a_dropped_element():
 
 
 def test_training_sample_is_bounded_and_repeatable(spark):
-    rows = spark.range(2000).select(F.col("id").alias("key"), F.repeat(F.lit("ab "), 10).alias("text"), (F.col("id") % 2).alias("label"))
+    rows = spark.range(2000).select(F.col("id").alias("key"), F.repeat(F.lit("ab "), 10).alias("text"), F.lit(30).alias("chars"), (F.col("id") % 2).alias("label"))
     first = bounded_texts(rows, max_rows=200, max_chars=10**9)
     assert 100 < len(first) < 320 and first == bounded_texts(rows.repartition(7), 200, 10**9)
     assert len(bounded_texts(rows, 10**9, max_chars=3000)) < 200

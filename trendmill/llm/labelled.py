@@ -12,14 +12,17 @@ def is_held_out(key: Column) -> Column:
 
 
 def bounded_texts(rows: DataFrame, max_rows: int, max_chars: int, max_text_chars: int = 200_000) -> list:
-    """Collect a repeatable sample of ``rows`` (``key``, ``text``, ``label``) for training on the driver.
+    """Collect a repeatable sample of ``rows`` (``key``, ``text``, ``chars``, ``label``) for training on the driver.
+
+    ``chars`` is the length of the text.  As a column of its own it lets Spark size
+    the sample without moving any text, even if labels are joined to texts.
 
     The sample holds about ``max_rows`` rows and ``max_chars`` characters at
     most, drawn by a hash of the key; texts over ``max_text_chars`` are left
     out of training.  Rows come back sorted by key, so reruns train alike.
     """
-    usable = rows.where(F.col("label").isNotNull() & (F.length("text") <= max_text_chars))
-    size = usable.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first()
+    usable = rows.where(F.col("label").isNotNull() & (F.col("chars") <= max_text_chars))
+    size = usable.agg(F.count("*").alias("n"), F.coalesce(F.sum("chars"), F.lit(0)).alias("chars")).first()
     share = min(1.0, max_rows / max(1, size["n"]), max_chars / max(1, size["chars"]))
     drawn = usable.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
     return sorted(drawn.select("key", "text", "label").collect(), key=lambda r: (str(r["key"]), r["text"]))

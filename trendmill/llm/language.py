@@ -121,6 +121,6 @@ def train(texts: list[str], labels: list[str], max_entries: int = 15_000) -> Lan
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = 6_000, max_chars: int = 16_000_000) -> LanguageModel:
-    """Train on ``labelled`` (``key``, ``text``, ``label``: a language code); see ``bounded_texts`` for the bounds."""
+    """Train on ``labelled`` (``key``, ``text``, ``chars``, ``label``: a language code); see ``bounded_texts`` for the bounds."""
     rows = bounded_texts(labelled, max_rows, max_chars)
     return train([r["text"] for r in rows], [r["label"] for r in rows])

@@ -89,6 +89,6 @@ def train(texts: list[str], labels: list[int], dimensions: int = 12, epochs: int
 
 
 def fit_quality(labelled: DataFrame, max_rows: int = 6_000, max_chars: int = 20_000_000) -> QualityModel:
-    """Train on ``labelled`` (``key``, ``text``, ``label`` 0 or 1); see ``bounded_texts`` for the bounds."""
+    """Train on ``labelled`` (``key``, ``text``, ``chars``, ``label`` 0 or 1); see ``bounded_texts`` for the bounds."""
     rows = bounded_texts(labelled, max_rows, max_chars)
     return train([r["text"] for r in rows], [int(r["label"]) for r in rows])

@@ -28,8 +28,8 @@ from .toxicity import fit_severity
 def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Training rows of one label: texts of labelled documents outside the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label")).where(~is_held_out(F.col("doc_id")))
-    texts = read_table(spark, data_dir, "documents").select("doc_id", F.col("text"))
-    return texts.join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", "label")
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars"))
+    return texts.join(labels, "doc_id").select(F.col("doc_id").alias("key"), "text", "chars", "label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document with its share of the evidence."""
     docs = read_table(spark, data_dir, "documents")
-    known = docs.where(~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("label"))
+    known = docs.where(~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), "text", F.length("text").alias("chars"), F.col("lang").alias("label"))
     model = fit_languages(known)
     found = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.identify(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.*")

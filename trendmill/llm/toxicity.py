@@ -127,7 +127,7 @@ def grade_by_terms(texts: list[str], toxic: list[int]) -> list[int]:
 
 
 def fit_severity(labelled: DataFrame, max_rows: int = 8_000, max_chars: int = 25_000_000) -> SeverityModel:
-    """Train on ``labelled`` (``key``, ``text``, ``label``); 0/1 labels are first spread over grades.
+    """Train on ``labelled`` (``key``, ``text``, ``chars``, ``label``); 0/1 labels are first spread over grades.
 
     See ``bounded_texts`` for the bounds of the sample.
     """
