@@ -10,10 +10,9 @@ The library takes a messy catalog export all the way to an evaluated classifier:
   exploration.
 * ``plans``     -- the composed jobs (clean, train, evaluate, explore) and one
   function per named report, each taking ``(spark, data_dir)``.
-* ``streaming`` -- empty: every input is a bounded table.
 
 Everything runs as Spark jobs; only small fitted state (medians, a vocabulary,
 a threshold, a rare-category list, a forest) is brought to the driver.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sources"]

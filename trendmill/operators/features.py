@@ -22,11 +22,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.text import split_tokens
 from trendmill.operators.quantiles import approx_medians, exact_medians
+from trendmill.session import stage_table
 
 GENRE_PREFIX = "genre_"
 RARE_COLUMN = "genre_rare"
@@ -38,10 +39,6 @@ LABEL = "trend"
 # Characters that Spark column resolution or file formats cannot take in a name.
 _UNSAFE_NAME_CHARS = re.compile(r"[.`,;{}()\n\t=]")
 
-# Upper bound on distinct tokens turned into columns; a wider table is refused
-# rather than silently truncated.
-MAX_VOCABULARY = 10_000
-
 
 def add_date_parts(df: DataFrame, date_column: str = "release_date") -> DataFrame:
     """Add ``year`` and ``month`` (1 to 12) of the date column, when it exists."""
@@ -82,29 +79,44 @@ def indicator_names(tokens: list[str], prefix: str = GENRE_PREFIX, reserved: tup
     return names
 
 
-def fit_vocabulary(df: DataFrame, column: str = "genres", max_size: int = MAX_VOCABULARY) -> list[str]:
+def fit_vocabulary(df: DataFrame, column: str = "genres") -> list[str]:
     """Sorted distinct tokens of ``column`` (by Unicode code point, case-sensitive)."""
-    distinct = df.select(F.explode(split_tokens(column)).alias("token")).distinct()
-    tokens = [r["token"] for r in distinct.orderBy("token").limit(max_size + 1).collect()]
-    if len(tokens) > max_size:
-        raise ValueError(f"more than {max_size} distinct tokens in {column}; refusing to create that many columns")
-    return tokens
+    return [r["token"] for r in distinct_tokens(df, column).orderBy("token").collect()]
+
+
+def distinct_tokens(df: DataFrame, column: str = "genres") -> DataFrame:
+    """Each different token of ``column`` once."""
+    return df.select(F.explode(split_tokens(column)).alias("token")).distinct()
+
+
+def numbered_tokens(df: DataFrame, column: str = "genres") -> DataFrame:
+    """Rows ``(idx, token)``: the distinct tokens numbered from 0 in code-point order.
+
+    Tokens are sorted in ranges and written with their range number, so that no
+    task holds all of them; each range then starts counting where the ranges
+    before it end.
+    """
+    ranges = distinct_tokens(df, column).repartitionByRange("token").withColumn("part", F.spark_partition_id())
+    ranges = stage_table(ranges, "tokens")
+    sizes = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("token")) - 1
+    return ranges.join(starts, "part").select((F.col("start") + place).cast("int").alias("idx"), "token")
 
 
 class GenreEncoder(Estimator, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the token vocabulary of a delimited text column (multi-label binarizer)."""
 
-    maxVocabulary = Param(Params._dummy(), "maxVocabulary", "largest vocabulary accepted", typeConverter=TypeConverters.toInt)
-
-    def __init__(self, inputCol: str = "genres", maxVocabulary: int = MAX_VOCABULARY):
+    def __init__(self, inputCol: str = "genres"):
         super().__init__()
-        self._set(inputCol=inputCol, maxVocabulary=maxVocabulary)
+        self._set(inputCol=inputCol)
 
     def _fit(self, dataset: DataFrame) -> "GenreEncoderModel":
         col = self.getInputCol()
         if col not in dataset.columns:
             return GenreEncoderModel(inputCol=col, vocabulary=[], outputCols=[])
-        tokens = fit_vocabulary(dataset, col, self.getOrDefault(self.maxVocabulary))
+        tokens = fit_vocabulary(dataset, col)
         return GenreEncoderModel(inputCol=col, vocabulary=tokens, outputCols=indicator_names(tokens))
 
 

@@ -198,7 +198,10 @@ def descending_running_sums(
         F.coalesce(F.sum("__t_rows").over(above), F.lit(0)).alias("__o_rows"),
         *extra,
     )
-    joined = b.join(offsets, [*group, "__b"])
+    # groups may be NULL, which a plain equality would drop
+    offsets = offsets.withColumnsRenamed({c: f"__g_{i}" for i, c in enumerate([*group, "__b"])})
+    same = [F.col(c).eqNullSafe(F.col(f"__g_{i}")) for i, c in enumerate([*group, "__b"])]
+    joined = b.join(offsets, same).drop(*[f"__g_{i}" for i in range(len(group) + 1)])
     ordered = Window.partitionBy(*group, "__b").orderBy(F.desc(order))
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hidden = {"__b", "__o_rows", "__next_first", *[f"__o_{c}" for c in sums]}

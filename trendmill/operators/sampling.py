@@ -95,6 +95,9 @@ def rebalance(
     if only_if_minority and n_res >= n_other:
         report["resampled"] = False
         return df, report
-    keep = df.where(F.col(label) == F.lit(other))
-    sampled = resample_with_replacement(df.where(F.col(label) == F.lit(resample_label)), lam, seed, key)
-    return keep.unionByName(sampled), report
+    if key is None:
+        sampled = resample_with_replacement(df.where(F.col(label) == F.lit(resample_label)), lam, seed, key)
+        return df.where(F.col(label) == F.lit(other)).unionByName(sampled), report
+    # one pass: rows of the other class have one copy each
+    copies = F.when(F.col(label) == F.lit(other), 1).when(F.col(label) == F.lit(resample_label), copy_counts(lam, seed, key)).otherwise(0)
+    return df.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).drop("__copy"), report

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmill.functions.parsing import lenient_date, lenient_double
 from trendmill.functions.text import NA_TOKENS, split_tokens
 from trendmill.operators.cleaning import (
     DATE_COLUMN,
@@ -48,7 +49,7 @@ from trendmill.operators.cleaning import (
 from trendmill.operators.explore import histogram
 from trendmill.operators.profiling import column_profile as profile_columns
 from trendmill.operators.profiling import null_counts, step_counts
-from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, fit_vocabulary, token_rows
+from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, distinct_tokens, numbered_tokens, token_rows
 from trendmill.operators.quantiles import approx_medians, exact_medians, medians_frame
 from trendmill.session import fresh_path, stage_table
 from trendmill.sources.csv import RAW_EXPORT_SCHEMA, na_to_null, read_raw_csv, write_csv
@@ -198,6 +199,15 @@ def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_types(read_export(spark, data_dir).select(KEY, *REPORT_MEASURES))
 
 
+def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that typing turns into gaps, per column with the number of rows that hold them."""
+    columns = (DATE_COLUMN, *REPORT_MEASURES)
+    raw = read_export(spark, data_dir).select(*columns)
+    texts = F.array(*(F.struct(F.lit(c).alias("column_name"), F.when((lenient_date if c == DATE_COLUMN else lenient_double)(c).isNull(), F.col(c)).alias("value_text")) for c in columns))
+    rejected = raw.select(F.explode(texts).alias("r")).select("r.*").where("value_text is not null")
+    return rejected.groupBy("column_name", "value_text").agg(F.count(F.lit(1)).alias("n"))
+
+
 def dedup_film_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged records: one row per distinct typed record, with its smallest id."""
     return merged_records(spark, data_dir)
@@ -260,8 +270,7 @@ def split_genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted distinct genre tokens of dated records, which name the indicator columns."""
-    tokens = fit_vocabulary(_dated(spark, data_dir), GENRES_COLUMN)
-    return spark.createDataFrame([(i, t) for i, t in enumerate(tokens)], "idx int, token string")
+    return numbered_tokens(_dated(spark, data_dir), GENRES_COLUMN)
 
 
 def genre_totals_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +295,12 @@ def cleaning_audit_of(raw: DataFrame) -> DataFrame:
     counts = prepared.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(DATE_COLUMN)).alias("dated")).first() if DATE_COLUMN in prepared.columns else None
     n_merged = counts["n"] if counts else prepared.count()
     n_dated = counts["dated"] if counts else n_merged
-    model = CatalogCleaner().fit_prepared(prepared)
     width = len([c for c in dropped.columns if c != KEY])
-    cleaned_cols = model.transform_prepared(prepared).columns
-    n_features = len([c for c in cleaned_cols if c != KEY])
+    # a model without fitted state gives all columns but one for each token
+    cleaned_cols = CatalogCleanerModel().transform_prepared(prepared).columns
+    dated = drop_missing(prepared)
+    n_tokens = distinct_tokens(dated, GENRES_COLUMN).count() if GENRES_COLUMN in prepared.columns else 0
+    n_features = len([c for c in cleaned_cols if c != KEY]) + n_tokens
     rows = step_counts(
         [
             ("read", n_read, len(raw.columns)),

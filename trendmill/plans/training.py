@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.features import (
@@ -81,8 +81,8 @@ def fit_folder(df: DataFrame, threshold: float = 0.05) -> RareCategoryFolderMode
     return RareCategoryFolder(indicator_columns(df), threshold=threshold).fit(df)
 
 
-def with_split(df: DataFrame, key: str = KEY) -> DataFrame:
-    return df.withColumn("split", split_label(key, TRAIN_FRACTION, SEED))
+def with_split(df: DataFrame, key: str = KEY, seed: int = SEED) -> DataFrame:
+    return df.withColumn("split", split_label(key, TRAIN_FRACTION, seed))
 
 
 def labelled(df: DataFrame, labeler: ThresholdLabelerModel, folder: RareCategoryFolderModel) -> DataFrame:
@@ -137,7 +137,7 @@ def train_trend_model(
     Raises when either class of the training rows is empty.
     """
     spark = df.sparkSession
-    split = with_split(df, key)
+    split = with_split(df, key, seed)
     fit_rows = split.where(F.col("split") == "train") if fit_on == "train" else split
     labeler = fit_labeler(fit_rows)
     folder = fit_folder(fit_rows)
@@ -201,6 +201,23 @@ def label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_labeler(df).transform(df).select(KEY, LABEL)
 
 
+def trend_by_genre_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of films with trend 1 per genre and release year, and its change from the year before.
+
+    A film counts for each of its genres and for ``all``.  ``change`` is NULL where the
+    genre has no film in the year before.
+    """
+    df = features_table(spark, data_dir)
+    genres = indicator_columns(df)
+    held = F.array_compact(F.array(F.lit("all"), *(F.when(F.col(c) == 1, F.lit(c)) for c in genres)))
+    films = fit_labeler(df).transform(df).select("year", LABEL, F.explode(held).alias("genre"))
+    shares = films.groupBy("genre", "year").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(LABEL).cast("bigint")).alias("hits"))
+    shares = shares.withColumn("share", F.col("hits") / F.col("n"))
+    by_year = Window.partitionBy("genre").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("share").over(by_year))
+    return shares.withColumn("change", F.col("share") - before)
+
+
 def label_trend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's label against a sketch threshold (1% rank error)."""
     df = features_table(spark, data_dir)
