@@ -40,6 +40,13 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(rng.randrange(0, max(1, len(base) // 12))):
                 copy[rng.randrange(len(copy))] = "changed"
             rows.append((len(rows), " ".join(copy), i, "x"))
+    # copies around the limit that share some of their edits: links that no single pivot sees
+    base = words(rng, 60)
+    for _ in range(120):
+        copy = list(base)
+        for at in rng.sample(range(0, 60, 5), rng.randrange(3, 8)):
+            copy[at] = f"edit{at}"
+        rows.append((len(rows), " ".join(copy[: rng.randrange(54, 61)]), 25, "x"))
     rows += [(900, None, 0, "x"), (901, "", 0, "x"), (902, "Lone", 0, "x"), (903, "lone ", 0, "x"), (904, " \n", 0, "x"), (None, "no id", 0, "x")]
     groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), shingle_size=2).collect()
     found = {r["doc_id"]: r["component_id"] for r in groups}

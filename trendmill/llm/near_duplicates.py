@@ -8,9 +8,9 @@ likelihood estimate over the whole sketch drops the hopeless ones, and the full
 sets decide.
 
 Equal sets are folded into one node first.  Within a band, all members are
-compared with one pivot at a time, and only members not yet in its component go
-on, so that a large group of copies costs a few comparisons per member and not
-one per pair.
+compared with one pivot, which links most of a large group of copies at one
+comparison per member.  Members that stay apart are compared further only where
+their differences from the pivot leave room for enough similarity.
 """
 
 from __future__ import annotations
@@ -112,103 +112,98 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, _SKETCHES.format(id_type))
 
 
-def _estimated(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Bounds on the Jaccard distance of each pair (``near``, ``far``) from the sketches and set sizes."""
+def _plausible(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs whose set sizes and sketches allow a Jaccard similarity of ``least``."""
     sides = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}")) for s in "ab"]
-    margin = 4 * float(np.sqrt(least * (1 - least) / REGISTERS))
+    enough = least - 4 * float(np.sqrt(least * (1 - least) / REGISTERS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("r_a", "r_b", "n_a", "n_b")))
-            gaps = np.array([1 - likely_similarity(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), n, m) for x, y, n, m in rows], dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(gaps - margin), pa.array(gaps + margin)], names=["a", "b", "near", "far"])
+            likely = [likely_similarity(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), n, m) >= enough for x, y, n, m in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(likely, pa.bool_()))
 
-    rows = pairs.join(sides[0], "a").join(sides[1], "b")
-    sure = 1 - F.least("n_a", "n_b") / F.greatest("n_a", "n_b")
-    sizes = pairs.join(sides[0].drop("r_a"), "a").join(sides[1].drop("r_b"), "b").where(sure > 1 - least)
-    by_size = sizes.select("a", "b", sure.alias("near"), F.lit(1.0).alias("far"))
-    return rows.where(sure <= 1 - least).mapInArrow(run, "a long, b long, near double, far double").union(by_size)
+    sized = pairs.join(sides[0].drop("r_a"), "a").join(sides[1].drop("r_b"), "b").where(F.least("n_a", "n_b") >= (least - 1e-9) * F.greatest("n_a", "n_b"))
+    return sized.join(sides[0].drop("n_a"), "a").join(sides[1].drop("n_b"), "b").select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(run, "a long, b long")
 
 
-def _measured(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Exact sizes of the shared and joint shingle sets of each pair."""
+def _against(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Compare the full sets of each pair: both sizes, the ``shared`` size and the shingles only ``a`` has (``own``)."""
     one, other = (texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None
         for batch in batches:
-            shared, joint = [], []
+            sizes, others, shared, own = [], [], [], []
             for b, text_a, text_b in zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")):
                 if b != last:
                     last, held = b, shingle_set(text_b.as_py(), size)
-                own = shingle_set(text_a.as_py(), size)
-                shared.append(len(np.intersect1d(own, held, assume_unique=True)))
-                joint.append(len(own) + len(held) - shared[-1])
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(joint, pa.int64())], names=["a", "b", "shared", "joint"])
+                found = shingle_set(text_a.as_py(), size)
+                own.append(np.setdiff1d(found, held, assume_unique=True).view(np.int64))
+                sizes.append(len(found))
+                others.append(len(held))
+                shared.append(len(found) - len(own[-1]))
+            columns = [pa.array(c, pa.int64()) for c in (sizes, others, shared)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns, pa.array(own, pa.list_(pa.int64()))], names=["a", "b", "n_a", "n_b", "shared", "own"])
 
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, shared long, joint long")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, n_a long, n_b long, shared long, own array<long>")
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Bounds on each pair's distance and whether it is ``linked``; plausible pairs are measured on full sets."""
-    least = percent / 100
-    guessed = stage_table(_estimated(pairs, nodes, least), "estimates")
-    measured = _measured(guessed.where(F.col("near") <= 1 - least).select("a", "b"), texts, size)
-    gap = 1 - F.col("shared") / F.col("joint")
-    exact = measured.select("a", "b", gap.alias("near"), gap.alias("far"), (100 * F.col("shared") >= percent * F.col("joint")).alias("linked"))
-    return stage_table(exact.union(guessed.where(F.col("near") > 1 - least).withColumn("linked", F.lit(False))), "compared")
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that reach the limit on their full sets."""
+    measured = _against(_plausible(pairs, nodes, percent / 100), texts, size)
+    return stage_table(measured.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"), "similar")
 
 
-def _pivots(members: DataFrame) -> DataFrame:
-    """The most central member of each band, by how many others it shares bands with."""
-    return members.groupBy("band").agg(F.max(F.struct("degree", "node", "root")).alias("pivot")).select("band", F.col("pivot.node").alias("b"), F.col("pivot.root").alias("root_b"))
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Each member with the most central one of its band (``pivot``), by how many others it shares bands with."""
+    pivots = members.groupBy("band").agg(F.max(F.struct("degree", "node")).alias("top")).select("band", F.col("top.node").alias("pivot"))
+    return members.join(pivots, "band").where("node != pivot").select("band", "node", "pivot")
 
 
-def _paired(rows: DataFrame) -> DataFrame:
-    return rows.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members and pivots of the bands whose other members are still in several components."""
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(split.select("band"), "band", "left_semi").select("pivot", "node", "root").distinct()
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Every member with its band's pivot, unless they are linked already."""
-    return _paired(members.join(_pivots(members), "band").where("root != root_b"))
+def _remaining_pairs(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of different components, met by the same pivot, that can reach the limit.
 
-
-def _all_pairs(members: DataFrame, least: float) -> DataFrame:
-    """Every two members of a band that are not linked yet and can be similar.
-
-    Jaccard distance is a metric: two texts whose distances to the same pivot
-    differ by more than the limit are further apart than the limit.
-    """
-    others = members.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("near").alias("near_b"), F.col("far").alias("far_b"))
-    slack = 1 - least + 1e-9
-    within = (F.col("near") - F.col("far_b") <= slack) & (F.col("near_b") - F.col("far") <= slack)
-    return _paired(members.join(others, "band").where(F.expr("node < b and root != root_b") & within))
-
-
-def _still_open(members: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members left to compare, with their distance to the band's pivot.
-
-    The pivot itself has met its whole band and leaves; so do bands that have
-    become one component.
+    Two sets share at most what the smaller overlap with the pivot allows, plus the
+    shingles that both have and the pivot lacks.  So a pair either fits by these
+    overlaps alone, or has such a shingle in common.  A set needs a known number of
+    them to reach the limit, and may leave out as many (but one) of its most common
+    ones when partners are looked up.
     """
-    left = members.select("band", "node", "degree").join(_pivots(members), "band").where("node != b")
-    left = left.withColumn("a", F.greatest("node", "b")).withColumn("b", F.least("node", "b"))
-    left = left.join(compared.drop("linked"), ["a", "b"], "left").join(roots, "node", "left")
-    bounds = [F.coalesce("near", F.lit(0.0)).alias("near"), F.coalesce("far", F.lit(1.0)).alias("far")]
-    left = left.select("band", "node", "degree", F.coalesce("root", "node").alias("root"), *bounds)
-    spread = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    return left.join(spread.where("low < high").select("band"), "band")
-
-
-def _crossing_pairs(members: DataFrame) -> tuple[int, int]:
-    """How many pairs of members are in different components, and how many members there are."""
-    sizes = members.groupBy("band", "root").agg(F.count("*").cast("double").alias("n"))
-    bands = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    crossing, size = bands.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2), F.sum("n")).first()
-    return int(crossing or 0), int(size or 0)
-
-
-def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int = 80, pivots: int = 3) -> DataFrame:
+    found = _against(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")), texts, size)
+    found = found.select(F.col("b").alias("pivot"), F.col("a").alias("node"), F.col("n_a").alias("n"), "shared", "own")
+    found = stage_table(found.join(apart, ["pivot", "node"]), "differences")
+    other = found.select("pivot", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "shared", "own")])
+
+    def fits(extra: str) -> str:
+        return f"(least(shared, shared_b) + {extra}) * {100 + percent} >= {percent} * (n + n_b)"
+
+    shapes = found.select("pivot", "n", "shared").distinct()
+    fitting = shapes.join(shapes.select("pivot", F.col("n").alias("n_b"), F.col("shared").alias("shared_b")), "pivot").where(fits("0"))
+    alike = found.drop("own").join(fitting, ["pivot", "n", "shared"]).join(other.drop("own_b"), ["pivot", "n_b", "shared_b"])
+    alike = alike.where("node < node_b and root != root_b").select("node", "node_b")
+
+    own = found.select("pivot", "node", "root", F.explode("own").alias("shingle"), F.expr(f"size(own) - greatest(ceil({percent} * n / 100) - shared, 1) + 1").alias("looked_up"))
+    common = own.groupBy("pivot", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    # shingles of one member only come first in the order and need no look-up
+    kept = own.join(common, ["pivot", "shingle"]).groupBy("pivot", "node", "root", "looked_up").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("order"))
+    kept = kept.join(found.select("pivot", "node", F.size("own").alias("n_own")), ["pivot", "node"])
+    keys = kept.select("pivot", "node", "root", F.explode(F.expr("slice(order, 1, cast(greatest(looked_up - (n_own - size(order)), 0) as int))")).alias("key"))
+    keys = keys.select("pivot", "key.shingle", "node", "root")
+    met = keys.join(keys.select("pivot", "shingle", F.col("node").alias("node_b"), F.col("root").alias("root_b")), ["pivot", "shingle"])
+    met = met.where("node < node_b and root != root_b").select("pivot", "node", "node_b").distinct()
+    met = met.join(found.drop("root"), ["pivot", "node"]).join(other.drop("root_b"), ["pivot", "node_b"]).where(fits("size(array_intersect(own, own_b))"))
+    return alike.union(met.select("node", "node_b")).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by a Jaccard similarity of ``percent`` in a hundred or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one
@@ -219,8 +214,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
 
     A pair at exactly 80 in a hundred is found with probability 0.99999, more
     similar pairs more surely still; pairs below the limit are never linked.
-    Once few pairs are left, or after ``pivots`` rounds, the members of a band
-    that are still in different components are compared pair by pair.
     """
     rows = stage_table(_sketches(docs, shingle_size), "sketches")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"), F.first("bands").alias("bands"))
@@ -235,21 +228,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_id")).groupBy("node").agg(F.first("text").alias("text"))
     texts = stage_table(texts, "texts")
 
-    members, links, turn = stage_table(members.withColumn("root", F.col("node")), "bands"), None, 0
-    while True:
-        turn += 1
-        by_pivot = turn <= pivots and (turn == 1 or crossing > 4 * size)
-        pairs = _pivot_pairs(members) if by_pivot else _all_pairs(members, percent / 100)
-        compared = _compared(pairs, nodes, texts, shingle_size, percent)
-        found = compared.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        if not by_pivot:
-            break
-        members = stage_table(_still_open(members, compared, roots), "bands")
-        crossing, size = _crossing_pairs(members)
-        if not crossing:
-            break
+    members = stage_table(_with_pivots(members), "bands")
+    pairs = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = _links(pairs, nodes, texts, shingle_size, percent)
+    apart = stage_table(_apart(members, connected_components(links)), "apart")
+    links = links.union(_links(_remaining_pairs(apart, texts, shingle_size, percent), nodes, texts, shingle_size, percent))
+    roots = connected_components(links)
 
     groups = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = groups.groupBy("root").agg(F.min("first_id").alias("group_id"))
