@@ -25,6 +25,7 @@ def test_exact_medians_match_brute_force(spark):
         assert got["a"] == _brute(a, kind)
         assert got["b"] == _brute(b, kind)
         assert got["c"] is None
+        assert exact_medians(df, ["a", "b", "c"], kind=kind, few=20) == got
 
 
 def test_exact_medians_when_sketch_bracket_misses(spark):
@@ -32,8 +33,14 @@ def test_exact_medians_when_sketch_bracket_misses(spark):
     a = [rnd.uniform(0, 1) for _ in range(3000)]
     df = spark.createDataFrame([(x,) for x in a], "a double")
     # A very coarse sketch makes a bracket too narrow to be trusted; the result stays exact.
-    assert exact_medians(df, ["a"], accuracy=2)["a"] == _brute(a, "interpolated")
-    assert exact_medians(df, ["a"], kind="lower", accuracy=3)["a"] == _brute(a, "lower")
+    assert exact_medians(df, ["a"], accuracy=2, few=10)["a"] == _brute(a, "interpolated")
+    assert exact_medians(df, ["a"], kind="lower", accuracy=3, few=10)["a"] == _brute(a, "lower")
+
+
+def test_exact_medians_narrow_over_several_rounds(spark):
+    df = spark.range(200_000).selectExpr("cast(hash(id) as double) as a")
+    values = [r["a"] for r in df.collect()]
+    assert exact_medians(df, ["a"], few=5)["a"] == _brute(values, "interpolated")
 
 
 def test_even_count_interpolates(spark):

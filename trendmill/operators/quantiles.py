@@ -3,18 +3,15 @@
 ``F.median`` and ``F.percentile`` are exact but keep every distinct value of a
 column in one aggregation buffer, and a global aggregate merges those buffers in
 a single task; over billions of distinct values that task runs out of memory.
-The exact medians here instead take two passes:
+The exact medians here narrow a bracket around the middle ranks instead:
 
-1. One aggregate over all columns at once: the non-null count ``n`` and a
-   quantile sketch (``percentile_approx``, bounded memory) that brackets the
-   middle ranks with a small margin.
+1. A coarse quantile sketch (``percentile_approx``, a few kilobytes per task)
+   proposes a bracket, and a count of the values below and inside it proves
+   that it holds the middle ranks.  Every round keeps about a hundredth of the
+   values, until few are left.  A bracket that misses is widened tenfold.
 2. Values below the bracket collapse to ``-inf`` and values above it to
    ``+inf``; the remaining values are counted per distinct value and a running
    count over the (few) distinct values per column finds the exact middle ranks.
-
-If the sketch's bracket misses a middle rank (it is verified, never trusted),
-the bracket is widened tenfold and the second pass repeated; after two
-widenings the pass runs without a bracket, which is exact on any data.
 """
 
 from __future__ import annotations
@@ -26,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Sketch accuracy for the bracket: rank error 1e-5 * n.  The bracket then holds
-# about 1e-4 of the rows, which one task per column sorts easily.
-BRACKET_ACCURACY = 100_000
+# Sketch accuracy for a bracket: rank error 1e-3 of the values inside the last one.
+BRACKET_ACCURACY = 1000
+# So many values of a column are few enough for one task to sort.
+FEW_VALUES = 1_000_000
 
 
 def _middle_ranks(n: int, kind: str) -> tuple[int, int]:
@@ -80,7 +78,7 @@ def _ranked_values(
     return {c: (v[0], v[1]) for c, v in out.items()}
 
 
-def exact_medians(df: DataFrame, columns: list[str], kind: str = "interpolated", accuracy: int = BRACKET_ACCURACY) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, columns: list[str], kind: str = "interpolated", accuracy: int = BRACKET_ACCURACY, few: int = FEW_VALUES) -> dict[str, float | None]:
     """Exact median of each column over its non-null values.
 
     ``kind="interpolated"`` averages the two middle values when the count is
@@ -92,43 +90,56 @@ def exact_medians(df: DataFrame, columns: list[str], kind: str = "interpolated",
         raise ValueError(f"unknown median kind: {kind}")
     if not columns:
         return {}
-    # Both passes read only these columns; keep them (and not the upstream
+    # All passes read only these columns; keep them (and not the upstream
     # shuffle) for the later passes.  Cached blocks lost with an executor are
     # recomputed from lineage.
     df = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _exact_medians(df, columns, kind, accuracy)
+        return _exact_medians(df, columns, kind, accuracy, few)
     finally:
         df.unpersist()
 
 
-def _sketch(df: DataFrame, columns: list[str], accuracy: int, margin: float) -> tuple[dict[str, int], dict[str, tuple[float, float]]]:
-    """Non-null counts and a bracket ``[q(0.5 - margin), q(0.5 + margin)]`` per column, in one pass."""
-    probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(F.col(c), probs, accuracy).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
-    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    brackets = {c: (row[f"b{i}"][0], row[f"b{i}"][1]) for i, c in enumerate(columns) if row[f"n{i}"]}
-    return counts, brackets
-
-
-def _exact_medians(df: DataFrame, columns: list[str], kind: str, accuracy: int) -> dict[str, float | None]:
-    eps = 1.0 / accuracy
-    counts, brackets = _sketch(df, columns, accuracy, 4 * eps)
-    targets = {c: _middle_ranks(n, kind) for c, n in counts.items() if n}
-    found = _ranked_values(df, columns, targets, brackets)
-    # A bracket is verified, never trusted: a middle rank outside it shows up as
-    # an infinite sentinel.  Widen the bracket tenfold (still a small slice of
-    # the rows) and retry; only then count over every distinct value.
-    for widen in (40 * eps, 400 * eps, None):
-        missed = [c for c, (a, b) in found.items() if a is None or b is None or math.isinf(a) or math.isinf(b)]
-        if not missed:
-            break
-        wider = None if widen is None or widen >= 0.5 else _sketch(df, missed, accuracy, widen)[1]
-        found.update(_ranked_values(df, missed, {c: targets[c] for c in missed}, wider))
+def _narrow_brackets(df: DataFrame, targets: dict[str, tuple[int, int]], counts: dict[str, int], accuracy: int, few: int) -> dict[str, tuple[float, float]]:
+    """A bracket per column that holds both target ranks and, ties aside, at most ``few`` values."""
+    # NaN sorts above every other value, so this bracket holds them all
+    brackets = {c: (-math.inf, math.nan) for c in targets}
+    below, inside = dict.fromkeys(targets, 0), dict(counts)
+    margin = dict.fromkeys(targets, 4 / accuracy)
+    wide = [c for c in targets if inside[c] > few]
+    while wide:
+        sketches = []
+        for c in wide:
+            low, high = ((k - below[c]) / inside[c] for k in targets[c])
+            value = F.when(F.col(c).between(*map(F.lit, brackets[c])), F.col(c))
+            sketches.append(F.percentile_approx(value, [max(0.0, low - margin[c]), min(1.0, high + margin[c])], accuracy))
+        proposed = dict(zip(wide, df.agg(*[s.alias(f"b{i}") for i, s in enumerate(sketches)]).first()))
+        checks = []
+        for i, c in enumerate(wide):
+            lo, hi = map(F.lit, proposed[c])
+            checks += [F.count_if(F.col(c) < lo).alias(f"below{i}"), F.count_if(F.col(c).between(lo, hi)).alias(f"inside{i}")]
+        row, still = df.agg(*checks).first(), []
+        for i, c in enumerate(wide):
+            first, held = row[f"below{i}"], row[f"inside{i}"]
+            if not (first <= targets[c][0] and targets[c][1] < first + held):
+                margin[c] *= 10
+                # beyond this margin the next bracket could not be narrower
+                if margin[c] < 10:
+                    still.append(c)
+                continue
+            # a bracket that stays as full holds repeats of few values
+            if few < held < inside[c]:
+                still.append(c)
+            brackets[c], below[c], inside[c] = tuple(proposed[c]), first, held
+        wide = still
+    return brackets
+
+
+def _exact_medians(df: DataFrame, columns: list[str], kind: str, accuracy: int, few: int) -> dict[str, float | None]:
+    row = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    counts = {c: row[f"n{i}"] for i, c in enumerate(columns) if row[f"n{i}"]}
+    targets = {c: _middle_ranks(n, kind) for c, n in counts.items()}
+    found = _ranked_values(df, columns, targets, _narrow_brackets(df, targets, counts, accuracy, few))
     result: dict[str, float | None] = {}
     for c in columns:
         if c not in found:
