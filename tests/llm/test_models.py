@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendmill.llm import html_text, language, quality, toxicity
 from trendmill.llm.boosting import boost
-from trendmill.llm.labelled import bounded_texts, is_held_out
+from trendmill.llm.labelled import bounded_texts, draw, is_held_out
 
 WORDS = "river stone garden window letter morning silver market engine bridge winter planet".split()
 
@@ -103,3 +103,14 @@ def test_training_sample_is_bounded_and_repeatable(spark):
     assert len(bounded_texts(rows, 10**9, max_chars=3000)) < 200
     assert bounded_texts(rows.limit(0), 10, 10) == []
     assert 400 < rows.where(is_held_out(F.col("key"))).count() < 600
+
+
+def test_training_sample_of_a_huge_table_is_not_empty(spark):
+    # a share of one in ten million, as a table of billions of rows has
+    assert 0 < draw(spark.range(40_000_000), "id", 1e-7).count() < 20
+    rows = spark.range(1000).select(F.col("id").alias("key"), F.lit("ab").alias("text"), F.lit(2).alias("chars"), F.lit(1).alias("label"))
+    with pytest.raises(ValueError, match="none of 1000"):
+        bounded_texts(rows, max_rows=10**-9, max_chars=10)
+    pages = spark.range(1000).select(F.concat(F.lit("<p>"), "id").alias("html"))
+    with pytest.raises(ValueError, match="none of 1000"):
+        html_text.fit_extractor(pages, max_pages=10**-9)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .boosting import BoostedTrees, boost
+from .labelled import draw
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -210,9 +211,11 @@ def choose(elements: list[Element], log_odds: np.ndarray) -> list[str]:
 def fit_extractor(pages: DataFrame, max_pages: int = 800, max_chars: int = 100_000) -> BoostedTrees:
     """Train on about ``max_pages`` pages of up to ``max_chars`` characters, drawn by a hash of the page."""
     usable = pages.where(F.length("html").between(1, max_chars)).select("html")
-    share = min(1.0, max_pages / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return train(sorted(r["html"] for r in drawn.collect()))
+    count = usable.count()
+    drawn = draw(usable, "html", max_pages / max(1, count)).collect()
+    if count and not drawn:
+        raise ValueError(f"none of {count} usable pages was drawn for training")
+    return train(sorted(r["html"] for r in drawn))
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -11,6 +11,11 @@ def is_held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 4 == 2, F.lit(False))
 
 
+def draw(rows: DataFrame, key: str, share: float) -> DataFrame:
+    """The rows whose 64-bit hash of ``key`` falls into ``share`` of all hashes, however small that is."""
+    return rows if share >= 1 else rows.where(F.xxhash64(key) < F.lit(int(share * 2**64) - 2**63))
+
+
 def bounded_texts(rows: DataFrame, max_rows: int, max_chars: int, max_text_chars: int = 200_000) -> list:
     """Collect a repeatable sample of ``rows`` (``key``, ``text``, ``chars``, ``label``) for training on the driver.
 
@@ -20,9 +25,12 @@ def bounded_texts(rows: DataFrame, max_rows: int, max_chars: int, max_text_chars
     The sample holds about ``max_rows`` rows and ``max_chars`` characters at
     most, drawn by a hash of the key; texts over ``max_text_chars`` are left
     out of training.  Rows come back sorted by key, so reruns train alike.
+    An empty sample of a table that has usable rows is an error.
     """
     usable = rows.where(F.col("label").isNotNull() & (F.col("chars") <= max_text_chars))
     size = usable.agg(F.count("*").alias("n"), F.coalesce(F.sum("chars"), F.lit(0)).alias("chars")).first()
     share = min(1.0, max_rows / max(1, size["n"]), max_chars / max(1, size["chars"]))
-    drawn = usable.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return sorted(drawn.select("key", "text", "label").collect(), key=lambda r: (str(r["key"]), r["text"]))
+    drawn = draw(usable, "key", share).select("key", "text", "label").collect()
+    if size["n"] and not drawn:
+        raise ValueError(f"none of {size['n']} usable rows was drawn for training")
+    return sorted(drawn, key=lambda r: (str(r["key"]), r["text"]))
