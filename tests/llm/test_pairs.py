@@ -115,6 +115,20 @@ def test_leaks_survive_small_edits(spark):
     assert len(found) >= 78
 
 
+def test_no_copy_within_a_tenth_is_missed():
+    rng = random.Random(12)
+    items = ["".join(rng.choices("abcdefghij", k=n)) for n in (24, 30, 31, 40, 59, 81, 100, 233, 300, 3000)]
+    index = decontamination.LeakIndex([*enumerate(items)], 0.1)
+    for i, item in enumerate(items):
+        most = len(item) // 10
+        evenly = [len(item) * (2 * e + 1) // (2 * most) for e in range(most)]
+        for places in (evenly, range(most), range(len(item) - most, len(item)), *(rng.sample(range(len(item)), most) for _ in range(5))):
+            for edit in (lambda c: "x", lambda c: "", lambda c: c + "x"):
+                copy = "".join(edit(c) if at in set(places) else c for at, c in enumerate(item))
+                found = index.find([f"{'k' * 50}{copy}{'m' * 50}"])[0]
+                assert [f[0] for f in found] == [i] and found[0][1] <= most
+
+
 def test_edit_distance_equals_the_textbook():
     rng = random.Random(7)
     for _ in range(100):

@@ -1,19 +1,19 @@
-"""Find benchmark items in documents, also when a few characters differ.
+"""Find benchmark items in documents, also when up to a tenth of their characters differ.
 
-Edit distance is hard to index, Hamming distance is easy.  A random walk turns
-one into the other: it copies a text character by character and lets a random
-bit, looked up by step and character, decide whether to move on.  Two texts that
-differ in few places fall back into step, so their walks agree at most places.
-Keys made of a few sampled places of each walk then find likely pairs of a
-window and an item, over several walks, and the exact edit distance decides.
+No copy within reach is missed.  An item that may differ in ``k`` places is cut into
+more than ``k`` units, so every copy still holds one of them unchanged.  The same count
+holds for groups: of two neighbouring groups of units one has fewer edits than
+units.  So an unchanged unit is followed up only if its pair has at most one edit,
+then its four units at most three, and so on up to the whole item, whose exact
+edit distance decides.  Copies may begin anywhere, as many scripts have no blanks.
 
 Texts are compared in lower case, with every run of punctuation and white space
-as one blank.  Windows start at every word near which enough short character
-runs of any item occur; elsewhere no item can be within reach.
+as one blank.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -23,171 +23,196 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .fingerprints import mix
-from .subwords import blocks, character_ids
+from .subwords import BLOCK, character_ids
 
-SEED, SEED_BITS = 10, 21
-WALKS, KEYS, PLACES = 4, 12, 6
+#: Longest run of characters looked up, and how many beyond it are compared at once.
+SEED, BESIDE = 8, 16
 SHORTEST = 24
-_BLANKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-_RANDOM = np.random.default_rng(5)
-#: Most steps of a walk; longer windows are told apart by their first characters and by the exact comparison.
-STEPS = 768
-_MOVES = _RANDOM.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32)
-_FACTORS = _RANDOM.integers(0, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+AT_ONCE = 1 << 16
+_GAP = "\0" * (SEED + BESIDE + 2)
+_BLANKS = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+#: Thai to Burmese, Khmer, Tai, Chinese, Japanese and Korean: words are not, or not always, set apart by blanks.
+_UNSPACED = re.compile("[฀-႟ក-៿ᥐ-᧟⺀-꓏가-힯豈-﫿\U00020000-\U0003ffff]")
 
 
-def plain(text: str | None) -> bytes:
-    """UTF-8 text in lower case with single blanks in place of punctuation and white space."""
-    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_BLANKS).split())
+def plain(text: str | None) -> str:
+    """Text in lower case with single blanks in place of ASCII punctuation and white space."""
+    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_BLANKS).split()).decode()
 
 
-def _level(length: int) -> int:
-    """Windows come in sizes that double: 24, 48, 96, ... characters."""
-    return max(0, int(np.log2(max(length, SHORTEST) / SHORTEST)))
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
 
 
-def _sampled_places(level: int) -> np.ndarray:
-    """Steps at which the walks of a window size are read, ``KEYS`` sets of ``PLACES`` each."""
-    last = min(STEPS, 3 * SHORTEST * 2**level // 2)
-    return np.random.default_rng(100 + level).integers(0, last, (KEYS, PLACES))
+def _run_ids(codes: np.ndarray, length: int) -> np.ndarray:
+    """32-bit ids of all runs of ``length`` characters: 1 or an even number."""
+    return codes * np.uint32(0x9E3779B1) if length == 1 else character_ids(codes, (length,), 32)[0]
 
 
-def walk_keys(codes: np.ndarray, starts: np.ndarray, levels: list[int]) -> dict[int, np.ndarray]:
-    """Keys of the windows at ``starts`` of a text padded with zeros, for each window size.
+def _is_whole(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return all(" " in text[at - 1 : at + 1] or _UNSPACED.search(text[at - 1 : at + 1]) for at in (start, end))
 
-    One row per window, one column per key.  Sizes share their walks, as the walk
-    of a short window is the beginning of a longer one's.
-    """
-    places = {level: _sampled_places(level) for level in levels}
-    columns: dict[int, list[np.ndarray]] = {level: [] for level in levels}
-    for walk in range(WALKS):
-        at, copied = starts.copy(), np.zeros((max(int(p.max()) for p in places.values()) + 1, len(starts)), dtype=np.uint8)
-        for step in range(len(copied)):
-            copied[step] = codes[at]
-            at += _MOVES[walk, step][copied[step]]
-        for level in levels:
-            for i, own in enumerate(places[level]):
-                read = copied[own].astype(np.uint64) + np.uint64(1)
-                columns[level].append(mix((read * _FACTORS[:, None]).sum(axis=0, dtype=np.uint64) + np.uint64(1000 * level + KEYS * walk + i)))
-    return {level: np.stack(found, axis=1) for level, found in columns.items()}
-
-
-def edit_distance_from(item: bytes, text: bytes, most: int) -> tuple[int, int]:
+
+def edit_distance_from(item: str | bytes, text: str | bytes, most: int, anywhere: bool = False) -> tuple[int, int]:
     """Least edit distance of ``item`` to a beginning of ``text``, and where that ends; bit-parallel.
 
-    Texts whose first characters already differ in more than ``most`` places are not read on.
+    With ``anywhere`` the part compared may begin at any place of ``text``; otherwise
+    no more than ``most`` characters beyond the item's length are read.
     """
-    if text.startswith(item):
-        return 0, len(item)
-    if len(item) > 80 and edit_distance_from(item[:64], text, most)[0] > most:
-        return most + 1, 0
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    same: dict[int, int] = defaultdict(int)
+    same: dict = defaultdict(int)
     for i, c in enumerate(item):
         same[c] |= 1 << i
-    up, down, distance, best = full, 0, len(item), (len(item), 0)
-    for end, c in enumerate(text[: len(item) + most], 1):
+    up, down, distance, best, first = full, 0, len(item), (len(item), 0), int(not anywhere)
+    for end, c in enumerate(text if anywhere else text[: len(item) + most], 1):
         match = same.get(c, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         right, left = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(right & top) - bool(left & top)
-        right, left = (right << 1 | 1) & full, left << 1 & full
+        right, left = (right << 1 | first) & full, left << 1 & full
         up, down = left | ~(diagonal | right) & full, right & diagonal
-        best = min(best, (distance, end))
+        if distance < best[0]:
+            best = distance, end
     return best
 
 
 @dataclass
 class LeakIndex:
-    """Benchmark items, their short character runs and their walk keys."""
+    """Benchmark items and the units they are cut into, by the ids of their character runs."""
 
     items: list[tuple]
     most_edits: float
-    seeds: np.ndarray = field(init=False, repr=False)
-    keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(init=False, repr=False)
+    runs: dict[int, tuple[np.ndarray, ...]] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.items = [(key, text) for key, text in self.items if len(text) >= SHORTEST]
-        self.seeds = np.zeros(1 << SEED_BITS, dtype=bool)
-        by_level = defaultdict(list)
+        self.cuts, starts, units = [], [], defaultdict(list)
+        at = len(_GAP)
         for i, (_, text) in enumerate(self.items):
-            codes = np.frombuffer(text + bytes(STEPS), dtype=np.uint8)
-            self.seeds[character_ids(codes[: len(text)].astype(np.uint32), (SEED,), SEED_BITS)[0]] = True
-            level = _level(len(text))
-            by_level[level].append((walk_keys(codes, np.zeros(1, np.int64), [level])[level][0], i))
-        self.keys = {}
-        for level, rows in by_level.items():
-            keys, owners = np.concatenate([r[0] for r in rows]), np.repeat([r[1] for r in rows], WALKS * KEYS)
-            order = np.argsort(keys, kind="stable")
-            self.keys[level] = keys[order], owners[order]
-        self.shortest = min((len(t) for _, t in self.items), default=0)
-        self.longest = max((len(t) for _, t in self.items), default=0)
-
-    def _starts(self, codes: np.ndarray) -> np.ndarray:
-        """Word starts from which an item could run, judged by how many of its seeds follow.
-
-        Each scattered edit spoils ``SEED`` runs; half as many edits as allowed may be
-        scattered, the others must touch each other, as those of a changed word do.
-        """
-        hits = self.seeds[character_ids(codes.astype(np.uint32), (SEED,), SEED_BITS)[0]]
-        width = min(self.shortest - SEED + 1, len(hits))
-        least = max(1, int(width - self.most_edits / 2 * self.shortest * SEED))
-        sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(hits)])
-        dense = np.concatenate([np.zeros(1, np.int64), np.cumsum(sums[width:] - sums[:-width] >= least)])
-        if not dense[-1]:
-            return np.zeros(0, np.int64)
-        words = np.flatnonzero(np.concatenate([[32], codes[:-1]]) == 32)
-        first, last = (np.minimum(words + d, len(dense) - 1) for d in (-min(SEED, int(words[0])), self.longest))
-        return words[dense[last] > dense[np.maximum(first, 0)]]
+            starts.append(at)
+            at += len(text) + len(_GAP)
+            most = self._most(text)
+            count = most + 1 + (most + 1) % 2 if len(text) >= SHORTEST else 1
+            cuts = [len(text) * u // count for u in range(count + 1)]
+            self.cuts.append(cuts)
+            size = min(SEED, min(b - a for a, b in zip(cuts, cuts[1:])))
+            if not size:
+                raise ValueError(f"most_edits of {self.most_edits} leaves nothing of an item unchanged")
+            size -= size % 2 if size > 1 else 0
+            # the run lies at the outer end of its pair, so that the rest of the pair is beside it
+            units[size] += [(i, u, cuts[u + 1] - size if u % 2 else cuts[u], cuts[min(count, (u | 1) + 1)] - cuts[u & ~1] - size) for u in range(count)]
+        self.codes = _codes(_GAP + "".join(text + _GAP for _, text in self.items))
+        self.reach = 2 + max((len(t) + self._most(t) for _, t in self.items), default=0)
+        self.runs = {}
+        for size, rows in units.items():
+            item, unit, offset, rest = np.array(rows, dtype=np.int32).T
+            place = np.array(starts)[item] + offset
+            ids = _run_ids(self.codes, size)[place]
+            order = np.argsort(ids, kind="stable")
+            shift = np.uint32(32 - min(26, (64 * len(ids)).bit_length()))
+            known = np.zeros(1 << (32 - int(shift)), dtype=bool)
+            known[ids >> shift] = True
+            self.runs[size] = shift, known, *(a[order] for a in (ids, item, unit, offset, place, rest))
+
+    def _most(self, item: str) -> int:
+        return int(self.most_edits * len(item)) if len(item) >= SHORTEST else 0
 
     def find(self, texts: Iterable[str | None]) -> list[list[tuple]]:
-        """For each text its items as (item key, edit distance, start, end); offsets count bytes of the plain text."""
+        """For each text its items as (item key, edit distance, start, end); offsets count characters of the plain text."""
         found: list[dict[int, tuple]] = []
-        windows: list[tuple[int, int, bytes]] = []
-        length = self.longest + int(self.most_edits * self.longest)
+        parts: list[tuple[int, int, str]] = []
+        size = 0
         for text in texts:
             found.append({})
-            data = plain(text)
-            if not self.items or len(data) < max(SEED, self.shortest * (1 - self.most_edits)):
-                continue
-            step = 1 << 19
-            for offset in range(0, max(1, len(data) - self.longest), step):
-                part = data[offset : offset + step + 2 * self.longest]
-                for start in self._starts(np.frombuffer(part, dtype=np.uint8)).tolist():
-                    windows.append((len(found) - 1, offset + start, part[start : start + length]))
-                    if len(windows) == 4096:
-                        self._compare(windows, found)
-                        windows.clear()
-        if windows:
-            self._compare(windows, found)
+            data = f" {plain(text)} "
+            for offset in range(0, max(1, len(data) - self.reach), BLOCK):
+                parts.append((len(found) - 1, offset - 1, data[offset : offset + BLOCK + self.reach]))
+                size += len(parts[-1][2])
+                if size >= BLOCK // 2:
+                    self._search(parts, found)
+                    parts, size = [], 0
+        self._search(parts, found)
         return [[(self.items[i][0], *own[i]) for i in sorted(own)] for own in found]
 
-    def _compare(self, windows: list[tuple[int, int, bytes]], found: list[dict[int, tuple]]) -> None:
-        """Add the items that begin at these windows to what their texts hold, the closest match of each."""
-        width = max(STEPS, max(len(w[2]) for w in windows))
-        codes = np.frombuffer(b"".join(w[2].ljust(width, b"\0") for w in windows) + bytes(STEPS), dtype=np.uint8)
-        keys_of = walk_keys(codes, np.arange(len(windows)) * width, list(self.keys))
-        pairs = set()
-        for level, (keys, owners) in self.keys.items():
-            low, high = (np.searchsorted(keys, keys_of[level], side) for side in ("left", "right"))
-            pairs |= {(int(r), int(i)) for r, c in zip(*np.nonzero(high > low)) for i in owners[low[r, c] : high[r, c]]}
-        for row, i in sorted(pairs):
-            text, start, window = windows[row]
-            item, own = self.items[i][1], found[text]
-            most = int(self.most_edits * len(item))
-            if i in own and own[i][0] == 0:
+    def _search(self, parts: list[tuple[int, int, str]], found: list[dict[int, tuple]]) -> None:
+        """Add the items in these parts to what their texts hold, the closest match of each."""
+        codes = _codes(_GAP + "".join(part + _GAP for *_, part in parts))
+        begins = len(_GAP) + np.cumsum([0] + [len(part) + len(_GAP) for *_, part in parts])
+        likely = set()
+        for size, (shift, known, ids, items, units, offsets, places, rests) in self.runs.items():
+            here = _run_ids(codes, size)
+            at = np.flatnonzero(known[here >> shift])
+            low, high = (np.searchsorted(ids, here[at], side) for side in ("left", "right"))
+            ends = np.cumsum(high - low)
+            for first in range(0, int(ends[-1]) if len(ends) else 0, AT_ONCE):
+                # the pairs of a place in the text and a unit with the same run, numbered through
+                pair = np.arange(first, min(first + AT_ONCE, int(ends[-1])))
+                hit = np.searchsorted(ends, pair, "right")
+                row = high[hit] - (ends[hit] - pair)
+                near = self._agrees_beside(codes, at[hit], places[row], np.where(units[row] % 2, -1, size), rests[row])
+                spot, row = at[hit][near], row[near]
+                part = np.searchsorted(begins, spot, "right") - 1
+                likely.update(zip(part.tolist(), items[row].tolist(), (spot - begins[part] - offsets[row]).tolist(), units[row].tolist()))
+        done = (-1, -1, 0)
+        for part, i, start, unit in sorted(likely):
+            text, offset, data = parts[part]
+            own, item = found[text], self.items[i][1]
+            if i in own and own[i][0] == 0 or done[:2] == (part, i) and start <= done[2]:
+                continue
+            if len(item) < SHORTEST:
+                if data.startswith(item, start) and _is_whole(data, start, start + len(item)):
+                    own[i] = 0, offset + start, offset + start + len(item)
+                continue
+            if not self._groups_agree(i, unit, start, data):
                 continue
-            distance, end = edit_distance_from(item, window, most)
+            # wide enough for all copies that begin up to ``spare`` characters later
+            spare, most = len(self.cuts[i]), self._most(item)
+            done = part, i, start + spare
+            left = max(0, start - spare)
+            window = data[left : start + len(item) + 2 * spare]
+            same = window.find(item)
+            distance, end = (0, same + len(item)) if same >= 0 else edit_distance_from(item, window, most, anywhere=True)
             if distance <= most:
-                own[i] = min(own.get(i, (most + 1,)), (distance, start, start + end))
+                length = len(item) if same >= 0 else edit_distance_from(item[::-1], window[:end][::-1], most)[1]
+                own[i] = min(own.get(i, (most + 1,)), (distance, offset + left + end - length, offset + left + end))
+
+    def _groups_agree(self, i: int, unit: int, start: int, text: str) -> bool:
+        """Whether ever larger groups around a unit have fewer edits than units, if the item began at ``start``."""
+        item, cuts = self.items[i][1], self.cuts[i]
+        size, count = 4, len(cuts) - 1
+        while size < count:
+            first = unit - unit % size
+            last = min(count, first + size)
+            most = last - first - 1
+            window = text[max(0, start + cuts[first] - most) : start + cuts[last] + most]
+            if edit_distance_from(item[cuts[first] : cuts[last]], window, most, anywhere=True)[0] > most:
+                return False
+            size *= 2
+        return True
+
+    def _agrees_beside(self, codes: np.ndarray, at: np.ndarray, place: np.ndarray, first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Whether the ``rest`` characters beside shared runs, from ``first`` on and away from the run, have one edit at most."""
+        step = np.sign(first)[:, None]
+        wanted = self.codes.take((place + first)[:, None] + step * np.arange(BESIDE), mode="clip")
+        text = codes.take((at + first)[:, None] + step * np.arange(-1, BESIDE + 1), mode="clip")
+        beyond = np.arange(BESIDE) >= rest[:, None]
+
+        def agreed(shift: int) -> np.ndarray:
+            same = (wanted == text[:, 1 + shift : 1 + shift + BESIDE]) | beyond
+            return np.packbits(same, axis=1, bitorder="little").view(np.uint16)[:, 0].astype(np.int64)
+
+        level = agreed(0)
+        differs = ~level & (level + 1)
+        since = ~(differs - 1) & 0xFFFF
+        after = since & ~differs
+        return (level & after == after) | (agreed(-1) & after == after) | (agreed(1) & since == since)
 
 
 def leak_indexes(benchmark: DataFrame, most_edits: float = 0.1, max_chars: int = 20_000_000) -> list[LeakIndex]:
     """Index the items of ``benchmark`` (``item_id``, ``text``), at most about ``max_chars`` characters in one index.
 
-    Null items and those of fewer than 24 plain characters say too little to be
-    leaks and are left out.
+    Null items and those of fewer than 24 plain characters are left out.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
