@@ -129,6 +129,12 @@ def test_no_copy_within_a_tenth_is_missed():
                 assert [f[0] for f in found] == [i] and found[0][1] <= most
 
 
+def test_a_long_item_with_a_new_opening_is_found():
+    rng = random.Random(13)
+    item, opening = ("".join(rng.choices("abcdefghij", k=n)) for n in (3000, 300))
+    assert decontamination.LeakIndex([(1, item)], 0.1).find([f"before {opening}{item[300:]} after"])[0][0][0] == 1
+
+
 def test_edit_distance_equals_the_textbook():
     rng = random.Random(7)
     for _ in range(100):
