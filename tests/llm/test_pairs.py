@@ -135,6 +135,15 @@ def test_a_long_item_with_a_new_opening_is_found():
     assert decontamination.LeakIndex([(1, item)], 0.1).find([f"before {opening}{item[300:]} after"])[0][0][0] == 1
 
 
+def test_leaks_are_found_in_text_without_blanks():
+    rng = random.Random(11)
+    item = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40)) + "。" + "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40))
+    around = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)) for _ in range(2)]
+    index = decontamination.LeakIndex([(1, decontamination.plain(item))], 0.1)
+    assert index.find([item.join(around), "".join(around), item.replace("。", "、").join(around)]) == [[(1, 0, 300, 381)], [], [(1, 0, 300, 381)]]
+    assert decontamination.plain("“Don’t”\u3000stop—now…") == decontamination.plain("'Don't' stop - now.") == "don t stop now"
+
+
 def test_edit_distance_equals_the_textbook():
     rng = random.Random(7)
     for _ in range(100):

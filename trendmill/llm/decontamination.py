@@ -14,9 +14,12 @@ as one blank.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,14 +33,27 @@ SEED, BESIDE = 8, 16
 SHORTEST = 24
 AT_ONCE = 1 << 16
 _GAP = "\0" * (SEED + BESIDE + 2)
-_BLANKS = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+_BLANKS = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(128)
 #: Thai to Burmese, Khmer, Tai, Chinese, Japanese and Korean: words are not, or not always, set apart by blanks.
 _UNSPACED = re.compile("[฀-႟ក-៿ᥐ-᧟⺀-꓏가-힯豈-﫿\U00020000-\U0003ffff]")
 
 
+@cache
+def _is_blank() -> np.ndarray:
+    """For every character code whether it is punctuation, a symbol, white space or a control character."""
+    kinds = (unicodedata.category(chr(c)) for c in range(sys.maxunicode + 1))
+    return np.fromiter((kind[0] in "PSZ" or kind in ("Cc", "Cf") for kind in kinds), dtype=bool, count=sys.maxunicode + 1)
+
+
 def plain(text: str | None) -> str:
-    """Text in lower case with single blanks in place of ASCII punctuation and white space."""
-    return b" ".join((text or "").lower().encode("utf-8", "replace").translate(_BLANKS).split()).decode()
+    """Text in lower case with single blanks in place of punctuation and white space."""
+    low = (text or "").lower()
+    if low.isascii():
+        return b" ".join(low.encode().translate(_BLANKS).split()).decode()
+    codes = _codes(low)
+    blank = _is_blank()[codes]
+    single = np.concatenate([[True], ~(blank[1:] & blank[:-1])])
+    return np.where(blank, np.uint32(32), codes)[single].tobytes().decode("utf-32-le").strip()
 
 
 def _codes(text: str) -> np.ndarray:
