@@ -141,9 +141,20 @@ def test_leaks_are_found_in_text_without_blanks():
     around = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)) for _ in range(2)]
     index = decontamination.LeakIndex([(1, decontamination.plain(item))], 0.1)
     assert index.find([item.join(around), "".join(around), item.replace("。", "、").join(around)]) == [[(1, 0, 300, 381)], [], [(1, 0, 300, 381)]]
+    short = item[:20]
+    assert decontamination.LeakIndex([(2, short)], 0.1).find([f"{around[0]}{short[:9]}x{short[10:]}{around[1]}"])[0][0][:2] == (2, 1)
     assert decontamination.plain("“Don’t”\u3000stop—now…") == decontamination.plain("'Don't' stop - now.") == "don t stop now"
 
 
+def test_short_items_are_found_as_whole_words():
+    items = ["What is 7 times 8?", "七乘八是多少", "ox", "e"]
+    index = decontamination.LeakIndex([(i, decontamination.plain(t)) for i, t in enumerate(items)], 0.1)
+    texts = ["So: what is 7 times 8", "what is 7 times 80", "请问七乘八是多少呢", "the box, an ox.", "Boxes", "e"]
+    assert [[f[0] for f in found] for found in index.find(texts)] == [[0], [], [1], [2], [], [3]]
+    long = "box " * 200_000 + "ox"
+    assert index.find([long]) == [[(2, 0, 800_000, 800_002)]]
+
+
 def test_edit_distance_equals_the_textbook():
     rng = random.Random(7)
     for _ in range(100):

@@ -8,7 +8,8 @@ then its four units at most three, and so on up to the whole item, whose exact
 edit distance decides.  Copies may begin anywhere, as many scripts have no blanks.
 
 Texts are compared in lower case, with every run of punctuation and white space
-as one blank.
+as one blank.  Items of fewer than 24 bytes
+(8 Chinese characters) are found as exact whole words.
 """
 
 from __future__ import annotations
@@ -30,12 +31,13 @@ from .subwords import BLOCK, character_ids
 
 #: Longest run of characters looked up, and how many beyond it are compared at once.
 SEED, BESIDE = 8, 16
+#: Items of fewer UTF-8 bytes are one unit and must occur exactly.
 SHORTEST = 24
 AT_ONCE = 1 << 16
 _GAP = "\0" * (SEED + BESIDE + 2)
 _BLANKS = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(128)
 #: Thai to Burmese, Khmer, Tai, Chinese, Japanese and Korean: words are not, or not always, set apart by blanks.
-_UNSPACED = re.compile("[฀-႟ក-៿ᥐ-᧟⺀-꓏가-힯豈-﫿\U00020000-\U0003ffff]")
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u2e80-\ua4cf\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @cache
@@ -102,14 +104,14 @@ class LeakIndex:
     runs: dict[int, tuple[np.ndarray, ...]] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.items = [(key, text) for key, text in self.items if len(text) >= SHORTEST]
+        self.items = [(key, text) for key, text in self.items if text]
         self.cuts, starts, units = [], [], defaultdict(list)
         at = len(_GAP)
         for i, (_, text) in enumerate(self.items):
             starts.append(at)
             at += len(text) + len(_GAP)
             most = self._most(text)
-            count = most + 1 + (most + 1) % 2 if len(text) >= SHORTEST else 1
+            count = most + 1 + (most + 1) % 2 if len(text.encode()) >= SHORTEST else 1
             cuts = [len(text) * u // count for u in range(count + 1)]
             self.cuts.append(cuts)
             size = min(SEED, min(b - a for a, b in zip(cuts, cuts[1:])))
@@ -132,7 +134,7 @@ class LeakIndex:
             self.runs[size] = shift, known, *(a[order] for a in (ids, item, unit, offset, place, rest))
 
     def _most(self, item: str) -> int:
-        return int(self.most_edits * len(item)) if len(item) >= SHORTEST else 0
+        return int(self.most_edits * len(item))
 
     def find(self, texts: Iterable[str | None]) -> list[list[tuple]]:
         """For each text its items as (item key, edit distance, start, end); offsets count characters of the plain text."""
@@ -176,7 +178,7 @@ class LeakIndex:
             own, item = found[text], self.items[i][1]
             if i in own and own[i][0] == 0 or done[:2] == (part, i) and start <= done[2]:
                 continue
-            if len(item) < SHORTEST:
+            if len(self.cuts[i]) == 2:
                 if data.startswith(item, start) and _is_whole(data, start, start + len(item)):
                     own[i] = 0, offset + start, offset + start + len(item)
                 continue
@@ -228,7 +230,7 @@ class LeakIndex:
 def leak_indexes(benchmark: DataFrame, most_edits: float = 0.1, max_chars: int = 20_000_000) -> list[LeakIndex]:
     """Index the items of ``benchmark`` (``item_id``, ``text``), at most about ``max_chars`` characters in one index.
 
-    Null items and those of fewer than 24 plain characters are left out.
+    Null items and those without any letter or digit are left out.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
