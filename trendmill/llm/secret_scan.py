@@ -21,7 +21,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 # a run that is long enough holds exactly one match, so short runs need not be matched at all
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-_CONTEXT = re.compile(r"""(?<![a-z])(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credential)s?["']?[ \t]*(?::=|=>|[:=]|[ \t]is[ \t])[ \t]*(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"'<>]{6,128}))""", re.I | re.A)
+_CONTEXT = re.compile(r"""(?<![a-z])(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credential)s?["']?[ \t]*(?::=|=>|[:=]|[ \t]is[ \t])[ \t]*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.I | re.A)
+#: Longer values are priced in pieces of so many characters.
+PIECE = 128
 _NAMES = ("passw", "passp", "passc", "pwd", "secret", "token", "api", "credential")
 
 # words that open most guessing lists, most frequent first
@@ -90,6 +92,11 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def value_cost(value: str) -> float:
+    """``guess_cost`` of a value of any length: that of its costliest piece, as the whole takes no fewer guesses."""
+    return max(guess_cost(value[at : at + PIECE]) for at in range(0, len(value), PIECE))
+
+
 def find_secrets(text: str | None, least_cost: float = 10.0) -> list[tuple[str, int, int]]:
     """All secrets of a text as (kind, start, end) in code points, by start and then kind.
 
@@ -106,7 +113,7 @@ def find_secrets(text: str | None, least_cost: float = 10.0) -> list[tuple[str,
     if any(name in low for name in _NAMES):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         for match in _CONTEXT.finditer(text):
-            if guess_cost(match[match.lastindex]) >= least_cost:
+            if value_cost(match[match.lastindex]) >= least_cost:
                 found.append(("password", *match.span(match.lastindex)))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
