@@ -16,7 +16,7 @@ from trendmill.llm.decontamination import find_leaks, leak_indexes
 from trendmill.llm.language import UNDETERMINED, fit_languages
 from trendmill.llm.mixing import mix_sources
 from trendmill.llm.near_duplicates import near_duplicate_groups
-from trendmill.llm.secret_scan import mask_secrets
+from trendmill.llm.secret_scan import mask_secrets, word_ranks
 from trendmill.session import stage_table
 from trendmill.sources.catalog import read_table
 
@@ -54,7 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the text by a mark; every document stays."""
-    masked = docs.select(COLUMNS).withColumn("text", mask_secrets(F.col("text")))
+    masked = docs.select(COLUMNS).withColumn("text", mask_secrets(F.col("text"), ranks=word_ranks(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -20,7 +20,7 @@ from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
 from .prefix_hashes import fingerprint_edits
 from .quality import fit_quality
-from .secret_scan import KINDS, secret_spans
+from .secret_scan import KINDS, secret_spans, word_ranks
 from .substrings import remove_repeated_passages
 from .toxicity import fit_severity
 
@@ -69,7 +69,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern spans, and all spans."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    texts = read_table(spark, data_dir, "documents")
+    docs = texts.select("doc_id", secret_spans(F.col("text"), ranks=word_ranks(texts)).alias("found"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
