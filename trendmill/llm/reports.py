@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendmill.sources.catalog import read_table
 
 from .decontamination import find_leaks, leak_indexes
+from .exact_duplicates import exact_duplicate_groups
 from .html_text import extract_text, fit_extractor
 from .labelled import is_held_out
 from .language import fit_languages
@@ -107,3 +108,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("found"))
     return scored.select("doc_id", "held_out", "found.*").withColumn("toxic", (F.col("toxicity") >= 0.3).cast("int"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document, white space aside."""
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
