@@ -23,6 +23,7 @@ from .prefix_hashes import fingerprint_edits
 from .quality import fit_quality
 from .secret_scan import KINDS, secret_spans, word_ranks
 from .substrings import remove_repeated_passages
+from .token_alignment import align_tokens, weigh_links
 from .toxicity import fit_severity
 
 
@@ -113,3 +114,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, white space aside."""
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document, and how usual its links are."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    weighed = weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
