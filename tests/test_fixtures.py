@@ -189,8 +189,8 @@ def test_density_resolution_close_to_exact(spark):
 def test_running_sums_with_scores_outside_unit_range(spark):
     rows = [("g", float(s), 1) for s in (-50, -3, 0, 7, 7.5, 120)]
     df = spark.createDataFrame(rows, "g string, score double, c int")
-    for rng in ((0.0, 1.0), (-50.0, 120.0)):
-        out = sorted(M.descending_running_sums(df, ["g"], "score", ["c"], score_range=rng, index="i").collect(), key=lambda r: r["i"])
+    for borders in ([], [0.5], [-50.0, -3.0, 7.25, 120.0], None):
+        out = sorted(M.descending_running_sums(df, ["g"], "score", ["c"], borders=borders, index="i").collect(), key=lambda r: r["i"])
         assert [r["score"] for r in out] == [120.0, 7.5, 7.0, 0.0, -3.0, -50.0]
         assert [r["cum_c"] for r in out] == [1, 2, 3, 4, 5, 6]
 

@@ -55,6 +55,7 @@ CASES = [
     (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     (evaluation.evaluate_scored_runs, evaluation.EVALUATE_SCORED_RUNS_SQL),
+    (evaluation.compare_scored_runs, evaluation.COMPARE_SCORED_RUNS_SQL),
     (exploration.vote_average_histogram, exploration.VOTE_AVERAGE_HISTOGRAM_SQL),
     (exploration.vote_average_density, exploration.VOTE_AVERAGE_DENSITY_SQL),
     (exploration.measure_histograms, exploration.MEASURE_HISTOGRAMS_SQL),

@@ -5,19 +5,29 @@ a label, a predicted class and a class-1 score, without collecting rows.
 
 Cumulative counts by descending score need an ordering over all distinct
 scores of a group.  A window over a whole group puts the group in one task,
-and one run may hold most of the rows, so scores are cut into range buckets:
-bucket totals (a table of at most ``groups * SCORE_BUCKETS`` rows) give each
-bucket its offset, and the running count only runs within a bucket.
+and one run may hold most of the rows, so scores are cut into ranges:
+range totals (a table of at most ``groups * MOST_RANGES`` rows) give each
+range its offset, and the running count only runs within a range.  Borders come
+from approximate quantiles, so crowded scores are spread over many ranges.
+
+Several metrics of the same rows need only one pass over them: ``outcome_counts``
+counts equal outcomes once, and the metrics take that table with ``weight="n"``.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.features import vector_as_array
+from trendmill.session import stage_table
 
-SCORE_BUCKETS = 1024
+# A range holds about this many distinct scores, or more where that would take over MOST_RANGES ranges.
+RANGE_ROWS = 100_000
+MOST_RANGES = 2000
 
 
 def positive_score(probability: str, is_vector: bool = False) -> Column:
@@ -26,13 +36,26 @@ def positive_score(probability: str, is_vector: bool = False) -> Column:
     return F.when(F.size(p) >= 2, F.element_at(p, 2)).otherwise(F.lit(0.0)).cast("double")
 
 
+def outcome_counts(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction", score: str = "score") -> DataFrame:
+    """Rows ``(*group, label, prediction, score, n)``: how often each outcome occurs, written to the work folder.
+
+    Scored rows are read once for this table, which all metrics can start from.
+    """
+    return stage_table(df.groupBy(*group, label, prediction, score).agg(F.count(F.lit(1)).alias("n")), "outcome_counts")
+
+
+def _rows_where(condition: Column, weight: str | None) -> Column:
+    """Number of rows that meet ``condition``; a row stands for ``weight`` rows when given."""
+    return F.coalesce(F.sum(F.when(condition, F.lit(1) if weight is None else F.col(weight))), F.lit(0)).cast("long")
+
+
 def accuracy(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction") -> DataFrame:
     """Rows ``(*group, n, accuracy)``: share of rows whose prediction equals the label."""
     hit = (F.col(prediction).cast("double") == F.col(label).cast("double")).cast("double")
     return df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 
-def _cell_lists(df: DataFrame, group: list[str], label: str, prediction: str) -> DataFrame:
+def cell_lists(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Rows ``(*group, cells)``: each group's list of ``(actual, predicted, n)`` counts.
 
     Counting is a partial aggregate over the rows; the list per group holds one
@@ -40,7 +63,7 @@ def _cell_lists(df: DataFrame, group: list[str], label: str, prediction: str) ->
     number of classes squared, whatever the group's row count.
     """
     counts = df.groupBy(*group, F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
+        _rows_where(F.lit(True), weight).alias("n")
     )
     return counts.groupBy(*group).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("cells"))
 
@@ -111,8 +134,13 @@ def confusion_cells(df: DataFrame, group: list[str], label: str = "trend", predi
 
     A group's classes are the sorted union of its labels and predictions.
     """
-    lists = _cell_lists(df, group, label, prediction).withColumn("classes", F.expr(_CLASSES))
-    return lists.select(*group, F.explode(F.expr(_GRID)).alias("c")).select(*group, "c.actual", "c.predicted", F.col("c.n").cast("long").alias("n"))
+    return cells_from_lists(cell_lists(df, group, label, prediction), group)
+
+
+def cells_from_lists(lists: DataFrame, group: list[str]) -> DataFrame:
+    """Confusion cells from per-group cell lists."""
+    cells = lists.withColumn("classes", F.expr(_CLASSES)).select(*group, F.explode(F.expr(_GRID)).alias("c"))
+    return cells.select(*group, "c.actual", "c.predicted", F.col("c.n").cast("long").alias("n"))
 
 
 def class_report(cells: DataFrame, group: list[str]) -> DataFrame:
@@ -140,18 +168,22 @@ def report_from_lists(lists: DataFrame, group: list[str]) -> DataFrame:
 
 def classification_report(df: DataFrame, group: list[str], label: str = "trend", prediction: str = "prediction") -> DataFrame:
     """The class report straight from scored rows: one partial count, one small list per group."""
-    return report_from_lists(_cell_lists(df, group, label, prediction), group)
+    return report_from_lists(cell_lists(df, group, label, prediction), group)
 
 
-def _bucket(score: Column, buckets: int, score_range: tuple[float, float] = (0.0, 1.0)) -> Column:
-    """Monotone range bucket of a score: ``score_range`` cut into ``buckets`` equal ranges.
+def range_borders(df: DataFrame, order: str, range_rows: int = RANGE_ROWS) -> list[float]:
+    """Ascending values that cut ``order`` into ranges of about ``range_rows`` rows each; none for a small table."""
+    ranges = min(df.count() // range_rows + 1, MOST_RANGES)
+    if ranges == 1:
+        return []
+    return sorted(set(df.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
 
-    Scores outside the range fall in the first or last bucket, which keeps
-    the order right; give the range of the scores so they spread out.
-    """
-    lo, hi = score_range
-    scaled = (score - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)
-    return F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(buckets - 1)).cast("int")
+
+def _with_range(df: DataFrame, order: str, borders: list[float]) -> DataFrame:
+    """Add ``__b``, the number of the range that the value of ``order`` lies in; NULL goes with the lowest."""
+    known = df.withColumn("__order", F.coalesce(F.col(order).cast("double"), F.lit(-math.inf)))
+    splits = [-math.inf, *(borders or [0.0]), math.inf]
+    return Bucketizer(splits=splits, inputCol="__order", outputCol="__b", handleInvalid="keep").transform(known).drop("__order")
 
 
 def descending_running_sums(
@@ -159,11 +191,10 @@ def descending_running_sums(
     group: list[str],
     order: str,
     sums: list[str],
-    buckets: int = SCORE_BUCKETS,
     index: str | None = None,
     lead: tuple[str, ...] = (),
     totals: bool = False,
-    score_range: tuple[float, float] = (0.0, 1.0),
+    borders: list[float] | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the group with ``order`` at or above this row's.
 
@@ -175,12 +206,14 @@ def descending_running_sums(
       descending order (NULL on the last row of the group);
     * ``totals`` -- also add ``total_<c>`` and ``total_rows`` of the whole group.
 
-    Windows over rows run per (group, score bucket), never over a whole group.
-    Everything that crosses a bucket boundary (offsets, the next bucket's first
-    row, group totals) comes from the table of bucket totals, which has at most
-    ``buckets`` rows per group.
+    * ``borders`` -- where ranges end, if known from ``range_borders``.
+
+    Windows over rows run per (group, score range), never over a whole group.
+    Everything that crosses a border (offsets, the next range's first row, group
+    totals) comes from the table of range totals, which has at most
+    ``MOST_RANGES`` rows per group.
     """
-    b = df.withColumn("__b", _bucket(F.col(order), buckets, score_range))
+    b = _with_range(df, order, range_borders(df, order) if borders is None else borders)
     first = [F.max_by(F.struct(*lead), F.col(order)).alias("__first")] if lead else []
     per_bucket = b.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums], F.count(F.lit(1)).alias("__t_rows"), *first)
     above = Window.partitionBy(*group).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
@@ -213,17 +246,23 @@ def descending_running_sums(
     return joined.select(*cols)
 
 
-def score_counts(df: DataFrame, group: list[str], label: str = "trend", score: str = "score") -> DataFrame:
+def score_counts(df: DataFrame, group: list[str], label: str = "trend", score: str = "score", weight: str | None = None) -> DataFrame:
     """Rows ``(*group, score, pos, neg)``: rows with label 1 and 0 at each distinct score."""
-    return df.groupBy(*group, score).agg(
-        F.count_if(F.col(label) == 1).cast("long").alias("pos"),
-        F.count_if(F.col(label) == 0).cast("long").alias("neg"),
-    )
+    return df.groupBy(*group, score).agg(_rows_where(F.col(label) == 1, weight).alias("pos"), _rows_where(F.col(label) == 0, weight).alias("neg"))
+
+
+def _staged_counts(df: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+    """Score counts in the work folder: they are read for the borders, the range totals and the running sums."""
+    return stage_table(score_counts(df, group, label, score), "score_counts")
 
 
 def cumulative_counts(df: DataFrame, group: list[str], label: str = "trend", score: str = "score", index: str | None = None) -> DataFrame:
     """Rows ``(*group, score, pos, neg, tp, fp)``: ``tp``/``fp`` count rows scoring at least ``score``."""
-    counts = score_counts(df, group, label, score)
+    return accumulate(_staged_counts(df, group, label, score), group, score, index)
+
+
+def accumulate(counts: DataFrame, group: list[str], score: str = "score", index: str | None = None) -> DataFrame:
+    """Cumulative counts from score counts."""
     cum = descending_running_sums(counts, group, score, ["pos", "neg"], index=index)
     cols = [*group, score, "pos", "neg", F.col("cum_pos").cast("long").alias("tp"), F.col("cum_neg").cast("long").alias("fp")]
     if index:
@@ -237,8 +276,12 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "trend", score: str =
     Equal to the trapezoid area under the unthinned ROC curve; NULL when a
     group has only one class.
     """
-    cum = cumulative_counts(df, group, label, score)
-    agg = cum.groupBy(*group).agg(
+    return auc_from_counts(_staged_counts(df, group, label, score), group, score)
+
+
+def auc_from_counts(counts: DataFrame, group: list[str], score: str = "score") -> DataFrame:
+    """The area under each group's ROC curve from score counts."""
+    agg = accumulate(counts, group, score).groupBy(*group).agg(
         F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos")).cast("double")).alias("__num"),
         F.sum("pos").alias("__p"),
         F.sum("neg").alias("__n"),
@@ -257,12 +300,17 @@ def roc_curve(df: DataFrame, group: list[str], label: str = "trend", score: str
     point's rise over it.  The origin (point 0, NULL threshold) goes first.
     Rates are NULL when their class is empty.
     """
-    counts = score_counts(df, group, label, score)
-    cum = descending_running_sums(counts, group, score, ["pos", "neg"], index="__i", lead=("pos", "neg"), totals=True)
+    return curve_from_counts(_staged_counts(df, group, label, score), group, score)
+
+
+def curve_from_counts(counts: DataFrame, group: list[str], score: str = "score") -> DataFrame:
+    """The ROC curve of each group from score counts."""
+    borders = range_borders(counts, score)
+    cum = descending_running_sums(counts, group, score, ["pos", "neg"], index="__i", lead=("pos", "neg"), totals=True, borders=borders)
     interior = (F.col("__i") > 1) & (F.col("__i") < F.col("total_rows"))
     same_rise = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     kept = cum.where(~(interior & same_rise)).withColumn("__one", F.lit(1))
-    numbered = descending_running_sums(kept, group, score, ["__one"])
+    numbered = descending_running_sums(kept, group, score, ["__one"], borders=borders)
 
     def rate(num: Column, den: str) -> Column:
         return F.when(F.col(den) == 0, F.lit(None).cast("double")).otherwise(num.cast("double") / F.col(den).cast("double"))
@@ -282,3 +330,29 @@ def roc_curve(df: DataFrame, group: list[str], label: str = "trend", score: str
     # The first point of each group also emits the origin, so no extra pass is needed for it.
     points = F.when(F.col("__i") == 1, F.array(origin, point)).otherwise(F.array(point))
     return numbered.select(*group, F.explode(points).alias("p")).select(*group, "p.point", "p.threshold", "p.fpr", "p.tpr")
+
+
+def paired_outcomes(df: DataFrame, run: str = "run_id", key: str = "id", label: str = "trend", prediction: str = "prediction") -> DataFrame:
+    """Compare every two runs on the rows both scored.
+
+    Rows are ``(run_a, run_b, n_common, both_right, only_a_right, only_b_right,
+    both_wrong)`` for each pair of runs, ``run_a`` first by code point; pairs without a
+    common key have zeros.  Repeated rows of a run and key count once; a run is right
+    on a key if any of them is.  Rows without a run or key are left out.
+
+    Each key gives one short list of its runs.  Equal lists are counted together, and
+    only different lists are spread into pairs, so scored rows are never joined.
+    """
+    right = F.coalesce(F.col(prediction).cast("double") == F.col(label).cast("double"), F.lit(False))
+    once = df.where(F.col(run).isNotNull() & F.col(key).isNotNull()).groupBy(key, F.col(run).alias("run")).agg(F.max(right).alias("right"))
+    lists = once.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("run", "right"))).alias("runs"))
+    lists = stage_table(lists.groupBy("runs").agg(F.count(F.lit(1)).alias("n")), "run_lists")
+
+    every_two = "flatten(transform(runs, (x, i) -> transform(slice(runs, i + 2, size(runs)), y -> struct(x AS a, y AS b))))"
+    pairs = lists.select("n", F.explode(F.expr(every_two)).alias("pair")).select(F.col("pair.a.run").alias("run_a"), F.col("pair.b.run").alias("run_b"), F.col("pair.a.right").alias("a"), F.col("pair.b.right").alias("b"), "n")
+    cases = {"n_common": F.lit(True), "both_right": F.expr("a AND b"), "only_a_right": F.expr("a AND NOT b"), "only_b_right": F.expr("b AND NOT a"), "both_wrong": F.expr("NOT a AND NOT b")}
+    counts = pairs.groupBy("run_a", "run_b").agg(*[_rows_where(case, "n").alias(name) for name, case in cases.items()])
+
+    all_runs = lists.select(F.explode("runs.run").alias("run")).agg(F.array_sort(F.collect_set("run")).alias("runs"))
+    all_pairs = all_runs.select(F.explode(F.expr(every_two)).alias("pair")).select(F.col("pair.a").alias("run_a"), F.col("pair.b").alias("run_b"))
+    return all_pairs.join(counts, ["run_a", "run_b"], "left").fillna(0, list(cases))

@@ -63,16 +63,25 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_runs(scored: DataFrame, group: list[str] = RUN) -> DataFrame:
-    """Rows ``(*group, metric, value)``: n, accuracy, auc, per-class precision/recall/F1, macro and weighted F1."""
-    acc = M.accuracy(scored, group, LABEL, "prediction")
-    auc = M.roc_auc(scored, group, LABEL, "score")
-    report = M.classification_report(scored, group, LABEL, "prediction")
-    pivoted = report.groupBy(*group).agg(
+    """Rows ``(*group, metric, value)``: n, accuracy, auc, per-class precision/recall/F1, macro and weighted F1.
+
+    The scored rows are read once, to count their outcomes.
+    """
+    return metrics_from_counts(M.outcome_counts(scored, group, LABEL, "prediction", "score"), group)
+
+
+def metrics_from_counts(counts: DataFrame, group: list[str]) -> DataFrame:
+    """The metrics of ``evaluate_runs`` from counted outcomes."""
+    lists = M.cell_lists(counts, group, LABEL, "prediction", weight="n")
+    hits = "aggregate(cells, struct(0L AS n, 0L AS hits), (acc, c) -> struct(acc.n + c.n AS n, acc.hits + if(c.actual = c.predicted, c.n, 0L) AS hits))"
+    sizes = lists.select(*group, F.expr(hits).alias("s")).select(*group, F.col("s.n").alias("n"), (F.col("s.hits") / F.col("s.n")).alias("accuracy"))
+    auc = M.auc_from_counts(M.score_counts(counts, group, LABEL, "score", weight="n"), group)
+    pivoted = M.report_from_lists(lists, group).groupBy(*group).agg(
         *[F.max(F.when(F.col("class_name") == c, F.col(m))).alias(f"{m}_{c}") for c in ("0", "1") for m in ("precision", "recall", "f1")],
         F.max(F.when(F.col("class_name") == "macro avg", F.col("f1"))).alias("macro_f1"),
         F.max(F.when(F.col("class_name") == "weighted avg", F.col("f1"))).alias("weighted_f1"),
     )
-    wide = acc.join(auc, group, "left").join(pivoted, group, "left")
+    wide = sizes.join(auc, group, "left").join(pivoted, group, "left")
     metrics = ["n", "accuracy", "auc", "precision_0", "recall_0", "f1_0", "precision_1", "recall_1", "f1_1", "macro_f1", "weighted_f1"]
     stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
     return wide.select(*group, stacked.alias("m")).select(*group, "m.metric", "m.value")
@@ -83,6 +92,11 @@ def evaluate_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_runs(scored_rows(spark, data_dir))
 
 
+def compare_scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs on the films both scored: how often one is right where the other is wrong."""
+    return M.paired_outcomes(read_table(spark, data_dir, "film_scores"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The reports above restated in plain SQL (DuckDB dialect, tables registered as
@@ -175,3 +189,16 @@ w AS (
 SELECT run_id, metric, value FROM w, (VALUES {_METRIC_ROWS}) AS m(metric)
 CROSS JOIN LATERAL (SELECT CASE metric {_METRIC_CASES} END AS value)
 """
+
+# Films of two runs joined by id, repeated rows counted once.
+COMPARE_SCORED_RUNS_SQL = """
+WITH s AS (SELECT run_id, id, bool_or(prediction = trend) AS ok FROM film_scores GROUP BY run_id, id),
+r AS (SELECT DISTINCT run_id FROM s)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(c.id) AS n_common,
+  count(*) FILTER (WHERE c.a AND c.b) AS both_right, count(*) FILTER (WHERE c.a AND NOT c.b) AS only_a_right,
+  count(*) FILTER (WHERE c.b AND NOT c.a) AS only_b_right, count(*) FILTER (WHERE NOT c.a AND NOT c.b) AS both_wrong
+FROM r a JOIN r b ON a.run_id < b.run_id
+LEFT JOIN (SELECT x.run_id AS run_a, y.run_id AS run_b, x.id, x.ok AS a, y.ok AS b FROM s x JOIN s y ON x.id = y.id) c
+  ON c.run_a = a.run_id AND c.run_b = b.run_id
+GROUP BY ALL
+"""
