@@ -22,6 +22,7 @@ CASES = [
     (cleaning.release_date_parts, cleaning.RELEASE_DATE_PARTS_SQL),
     (cleaning.derive_profit, cleaning.DERIVE_PROFIT_SQL),
     (cleaning.split_genre_tokens, cleaning.SPLIT_GENRE_TOKENS_SQL),
+    (cleaning.genre_indicator_columns, cleaning.GENRE_INDICATOR_COLUMNS_SQL),
     (cleaning.genre_vocabulary, cleaning.GENRE_VOCABULARY_SQL),
     (cleaning.genre_totals_after_cleaning, cleaning.GENRE_TOTALS_AFTER_CLEANING_SQL),
     (cleaning.raw_csv_roundtrip, cleaning.RAW_CSV_ROUNDTRIP_SQL),

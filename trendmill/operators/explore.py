@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmill.operators.features import quoted
 
 def bin_edges(lo: float, hi: float) -> tuple[float, float]:
     """Histogram range: the observed one, widened by 0.5 each way when it is a single value."""
@@ -100,11 +103,10 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30
     Bandwidth is Scott's rule, ``s * n^(-1/5)`` with the sample standard
     deviation ``s``.  ``scaled`` multiplies by ``n * (max - min) / bins`` to
     overlay a histogram of counts.  No rows with fewer than two values or zero
-    spread.  Values are first counted per distinct value, so the grid work
-    grows with distinct values, not rows.  For a continuous column with very
-    many distinct values, ``resolution`` (a fraction of the range, e.g. 1e-4)
-    first rounds values to that grid, bounding the work by ``1 / resolution``
-    distinct values per grid point; the default keeps every value exact.
+    spread.  Values are first counted per distinct value; no row is multiplied
+    by the number of points.  For a continuous column with very many distinct
+    values, ``resolution`` (a fraction of the range, e.g. 1e-4) first rounds
+    values to that grid; the default keeps every value exact.
     """
     spark = df.sparkSession
     v = F.col(column).cast("double")
@@ -121,14 +123,11 @@ def kernel_density(df: DataFrame, column: str, points: int = 200, bins: int = 30
         cell = (hi - lo) * resolution
         v = F.lit(lo) + F.round((v - F.lit(lo)) / F.lit(cell)) * F.lit(cell)
     counts = df.where(F.col(column).isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    grid = counts.select("v", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
-    x = F.lit(lo) + F.col("idx").cast("double") * F.lit(step)
-    contrib = F.col("c") * F.exp(-F.pow(x - F.col("v"), 2) / F.lit(2 * h * h))
-    dens = grid.groupBy("idx").agg(F.sum(contrib).alias("k")).select(
-        F.col("idx").cast("int").alias("idx"),
-        (F.lit(lo) + F.col("idx").cast("double") * F.lit(step)).alias("x"),
-        (F.col("k") / F.lit(norm)).alias("density"),
-    )
+    # each task adds the values' curves up in one vector, so no row is multiplied by the number of points
+    x = F.lit(lo) + F.col("i").cast("double") * F.lit(step)
+    curve = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.col("c") * F.exp(-F.pow(F.lit(lo) + i * F.lit(step) - F.col("v"), 2) / F.lit(2 * h * h)))
+    sums = counts.select(Summarizer.metrics("sum").summary(array_to_vector(curve)).alias("s")).select(vector_to_array("s.sum").alias("sums"))
+    dens = sums.select(F.posexplode("sums").alias("i", "k")).select(F.col("i").cast("int").alias("idx"), x.alias("x"), (F.col("k") / F.lit(norm)).alias("density"))
     return dens.withColumn("scaled", F.col("density") * F.lit(n * (hi - lo) / bins))
 
 
@@ -136,7 +135,7 @@ def category_totals(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows ``(genre, n)``: the sum of each indicator column, in one pass (0 for an empty table)."""
     if not columns:
         return df.sparkSession.createDataFrame([], "genre string, n bigint")
-    row = df.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).cast("long").alias(f"s{i}") for i, c in enumerate(columns)])
+    row = df.agg(*[F.coalesce(F.sum(F.col(quoted(c))), F.lit(0)).cast("long").alias(f"s{i}") for i, c in enumerate(columns)])
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("genre"), F.col(f"s{i}").alias("n")) for i, c in enumerate(columns)]))
     return row.select(stacked.alias("g")).select("g.genre", "g.n")
 

@@ -14,10 +14,10 @@ brought to the driver.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
@@ -36,8 +36,10 @@ BASE_FEATURES = ("vote_average", "vote_count", "runtime")
 LEAKAGE_COLUMNS = ("release_date", "revenue", "budget", "profit", "popularity", "month", "year")
 LABEL = "trend"
 
-# Characters that Spark column resolution or file formats cannot take in a name.
-_UNSAFE_NAME_CHARS = re.compile(r"[.`,;{}()\n\t=]")
+
+def quoted(name: str) -> str:
+    """A column name as Spark resolves it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def add_date_parts(df: DataFrame, date_column: str = "release_date") -> DataFrame:
@@ -60,18 +62,18 @@ def token_rows(df: DataFrame, key: str, column: str = "genres") -> DataFrame:
 
 
 def indicator_names(tokens: list[str], prefix: str = GENRE_PREFIX, reserved: tuple[str, ...] = (RARE_COLUMN,)) -> list[str]:
-    """Column names ``<prefix><token>``, made safe and unique ignoring case.
+    """Column names ``<prefix><token>`` with the exact token, unique ignoring case.
 
-    Characters that break column resolution become ``_``.  Names that would
-    equal an earlier one, or a reserved name, ignoring case (``Drama`` and
-    ``drama``), get a numeric suffix.
+    Of names that are equal ignoring case (``Drama`` and ``drama``), or equal to a
+    reserved one, all but the first get a number that makes them differ from every other name.
     """
     used = {r.lower() for r in reserved}
+    plain = Counter((prefix + tok).lower() for tok in tokens)
     names = []
     for tok in tokens:
-        base = prefix + _UNSAFE_NAME_CHARS.sub("_", tok)
-        name, i = base, 1
-        while name.lower() in used:
+        base = name = prefix + tok
+        i = 1
+        while name.lower() in used or (i > 1 and name.lower() in plain):
             i += 1
             name = f"{base}_{i}"
         used.add(name.lower())
@@ -145,11 +147,42 @@ class GenreEncoderModel(Model, HasInputCol, DefaultParamsReadable, DefaultParams
             return dataset
         tmp = "__tokens"
         with_tokens = dataset.withColumn(tmp, split_tokens(col))
-        keep = [F.col(f"`{c}`") for c in dataset.columns if c != col]
+        keep = [F.col(quoted(c)) for c in dataset.columns if c != col]
         indicators = [F.array_contains(F.col(tmp), t).cast("int").alias(n) for t, n in zip(self.getVocabulary(), self.getOutputCols())]
         return with_tokens.select(*keep, *indicators)
 
 
+def encode_sparse(df: DataFrame, column: str = "genres", output: str = "genre_vector") -> tuple[DataFrame, list[str]]:
+    """Add one sparse 0/1 vector with a place for each token, for vocabularies too wide for a column each.
+
+    Returns the table and the token of each place, the most frequent first.
+    """
+    tokens = df.withColumn("__tokens", F.array_distinct(split_tokens(column)))
+    counter = CountVectorizer(inputCol="__tokens", outputCol=output, binary=True, vocabSize=2**31 - 1).fit(tokens)
+    return counter.transform(tokens).drop("__tokens"), counter.vocabulary
+
+
+class GenreColumns(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Gives a table with genre texts the genre columns that a model was trained on.
+
+    A column is 1 when a token of the text, in lower case and with ``_`` for blanks,
+    equals its name after the prefix.  Order, case and repetition of tokens do not
+    matter, and tokens without a column are ignored.
+    """
+
+    outputCols = Param(Params._dummy(), "outputCols", "genre columns to add", typeConverter=TypeConverters.toListString)
+
+    def __init__(self, inputCol: str = "genres", outputCols: list[str] | None = None):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCols=list(outputCols or []))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        tokens = F.transform(split_tokens(self.getInputCol()), lambda t: F.replace(F.lower(t), F.lit(" "), F.lit("_")))
+        known = dataset.withColumn("__tokens", tokens)
+        flags = {c: F.array_contains("__tokens", c.removeprefix(GENRE_PREFIX)).cast("int") for c in self.getOrDefault(self.outputCols)}
+        return known.withColumns(flags).drop("__tokens")
+
+
 def threshold_value(df: DataFrame, column: str, relative_error: float | None = None) -> float | None:
     """Median of ``column`` as an actual value: exact lower median, or approximate within ``relative_error``."""
     if relative_error is None:
@@ -209,7 +242,7 @@ def category_prevalence(df: DataFrame, columns: list[str], threshold: float = 0.
 
     ``is_rare`` is strict: a share of exactly ``threshold`` is not rare.
     """
-    aggs = [F.count(F.lit(1)).alias("total")] + [F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)).cast("long").alias(f"s{i}") for i, c in enumerate(columns)]
+    aggs = [F.count(F.lit(1)).alias("total")] + [F.coalesce(F.sum(F.col(quoted(c))), F.lit(0)).cast("long").alias(f"s{i}") for i, c in enumerate(columns)]
     stats = df.agg(*aggs)
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("genre"), F.col(f"s{i}").alias("n")) for i, c in enumerate(columns)]))
     rows = stats.select("total", stacked.alias("g")).select("g.genre", "g.n", "total")
@@ -257,7 +290,7 @@ class RareCategoryFolderModel(Model, HasInputCols, HasOutputCol, DefaultParamsRe
         rare = self.getRareCols()
         if not rare:
             return dataset
-        flags = F.array(*[F.col(f"`{c}`") for c in rare])
+        flags = F.array(*[F.col(quoted(c)) for c in rare])
         return dataset.withColumn(self.getOutputCol(), F.exists(flags, lambda x: x > 0).cast("int"))
 
     def feature_layout(self, base: tuple[str, ...] = BASE_FEATURES) -> list[str]:
@@ -269,7 +302,12 @@ class RareCategoryFolderModel(Model, HasInputCols, HasOutputCol, DefaultParamsRe
 
 def assemble(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
     """Add a feature vector built from ``features`` in order; NULL or text in a feature fails the job."""
-    return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="error").transform(df)
+    return vector_assembler(features, output).transform(df)
+
+
+def vector_assembler(features: list[str], output: str = "features") -> VectorAssembler:
+    """The stage that puts ``features`` into one vector, in order."""
+    return VectorAssembler(inputCols=[quoted(c) if not c.isidentifier() else c for c in features], outputCol=output, handleInvalid="error")
 
 
 def vector_as_array(column: str) -> "F.Column":

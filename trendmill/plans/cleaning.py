@@ -49,9 +49,19 @@ from trendmill.operators.cleaning import (
 from trendmill.operators.explore import histogram
 from trendmill.operators.profiling import column_profile as profile_columns
 from trendmill.operators.profiling import null_counts, step_counts
-from trendmill.operators.features import GenreEncoder, GenreEncoderModel, add_date_parts, add_profit, distinct_tokens, numbered_tokens, token_rows
+from trendmill.operators.features import (
+    GenreEncoder,
+    GenreEncoderModel,
+    add_date_parts,
+    add_profit,
+    distinct_tokens,
+    fit_vocabulary,
+    indicator_names,
+    numbered_tokens,
+    token_rows,
+)
 from trendmill.operators.quantiles import approx_medians, exact_medians, medians_frame
-from trendmill.session import fresh_path, stage_table
+from trendmill.session import fresh_path, publish, stage_table, work_dir
 from trendmill.sources.csv import RAW_EXPORT_SCHEMA, na_to_null, read_raw_csv, write_csv
 
 KEY = "id"
@@ -172,9 +182,8 @@ def read_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw export as CSV and read it back; texts with quotes and line breaks survive."""
-    path = fresh_path(spark, "raw_export_csv")
-    write_csv(spark.read.schema(RAW_EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/film_rows.parquet"), path)
-    return read_raw_csv(spark, path)
+    raw = spark.read.schema(RAW_EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/film_rows.parquet")
+    return read_raw_csv(spark, publish(raw, f"{work_dir(spark)}/raw_export_csv", write_csv))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +282,12 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_tokens(_dated(spark, data_dir), GENRES_COLUMN)
 
 
+def genre_indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre token with the name of its 0/1 column in the cleaned table."""
+    tokens = fit_vocabulary(_dated(spark, data_dir), GENRES_COLUMN)
+    return spark.createDataFrame(list(zip(range(len(tokens)), tokens, indicator_names(tokens))), "idx int, token string, column_name string")
+
+
 def genre_totals_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned records per genre token; a record counts once per token it carries."""
     tokens = _dated(spark, data_dir).select(F.explode(F.array_distinct(split_tokens(GENRES_COLUMN))).alias("genre"))
@@ -323,10 +338,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the older export: absent columns' steps are skipped, unknown ``video`` passes through.
 
-    The cleaned table is written to the work folder and read back.
+    The cleaned table is written to the work folder, in place of earlier output, and read back.
     """
-    cleaned, _ = clean_export(read_export(spark, data_dir, "legacy_film_rows"), fresh_path(spark, "legacy_cleaned"))
-    return cleaned
+    cleaned, _ = clean_export(read_export(spark, data_dir, "legacy_film_rows"))
+    return spark.read.parquet(publish(cleaned, f"{work_dir(spark)}/legacy_cleaned", lambda df, path: df.write.parquet(path)))
 
 
 def apply_fitted_cleaning_to_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,6 +483,12 @@ SELECT CAST(row_number() OVER (ORDER BY token) - 1 AS INTEGER) AS idx, token
 FROM (SELECT DISTINCT token FROM toks WHERE token <> '')
 """
 
+# The first token of those equal ignoring case keeps its plain name; the others get a number.
+GENRE_INDICATOR_COLUMNS_SQL = f"""
+SELECT idx, token, 'genre_' || token || CASE WHEN r = 1 AND lower(token) <> 'rare' THEN '' ELSE '_' || (r + CAST(lower(token) = 'rare' AS INTEGER)) END AS column_name
+FROM (SELECT *, row_number() OVER (PARTITION BY lower(token) ORDER BY idx) AS r FROM ({GENRE_VOCABULARY_SQL}))
+"""
+
 GENRE_TOTALS_AFTER_CLEANING_SQL = f"""
 WITH {_TOKENS_CTE}
 SELECT token AS genre, count(DISTINCT rid) AS n FROM toks WHERE token <> '' GROUP BY token

@@ -27,34 +27,39 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmill.operators.features import (
     BASE_FEATURES,
     LABEL,
     LEAKAGE_COLUMNS,
+    GenreColumns,
     RareCategoryFolder,
     RareCategoryFolderModel,
     ThresholdLabeler,
     ThresholdLabelerModel,
     category_prevalence,
     indicator_columns,
+    quoted,
     threshold_value,
     vector_as_array,
+    vector_assembler,
 )
+from trendmill.operators.cleaning import GENRES_COLUMN, MedianImputer, drop_missing
 from trendmill.operators.explore import group_summary
+from trendmill.operators.metrics import cell_lists, cells_from_lists, curve_from_counts, outcome_counts, report_from_lists, score_counts
 from trendmill.operators.model import forest, importance_frame, score_rows
 from trendmill.operators.profiling import column_profile, preview
 from trendmill.operators.sampling import class_counts, copy_counts, count_classes, rebalance, resample_ratio, split_label
-from trendmill.plans.cleaning import clean_export, read_export
-from trendmill.plans.evaluation import evaluate_runs
-from trendmill.session import fresh_path
+from trendmill.plans.cleaning import clean_export, merged_records, read_export
+from trendmill.plans.evaluation import evaluate_runs, metrics_from_counts
+from trendmill.session import fresh_path, publish, stage_table, work_dir
 from trendmill.sources.catalog import read_table
-from trendmill.sources.csv import read_typed_csv, write_csv
+from trendmill.sources.csv import RAW_EXPORT_SCHEMA, read_raw_csv, read_typed_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -92,13 +97,25 @@ def labelled(df: DataFrame, labeler: ThresholdLabelerModel, folder: RareCategory
 def model_input(df: DataFrame, labeler: ThresholdLabelerModel, folder: RareCategoryFolderModel, key: str = KEY) -> tuple[DataFrame, list[str]]:
     """Rows ``(key, features, trend)`` and the feature names in vector order."""
     layout = folder.feature_layout(BASE_FEATURES)
-    assembler = VectorAssembler(inputCols=layout, outputCol="features", handleInvalid="error")
-    return assembler.transform(labelled(df, labeler, folder)).select(key, "features", LABEL), layout
+    return vector_assembler(layout).transform(labelled(df, labeler, folder)).select(key, "features", LABEL), layout
 
 
 # ---------------------------------------------------------------- the job
 
 
+@dataclass
+class TrainingSets:
+    """Labelled training and test rows, and what was fitted to make them."""
+
+    labeler: ThresholdLabelerModel
+    folder: RareCategoryFolderModel
+    features: list[str]
+    train: DataFrame
+    test: DataFrame
+    balanced: DataFrame
+    class_sizes: dict
+
+
 @dataclass
 class TrainingRun:
     """Everything a training run produced."""
@@ -123,6 +140,25 @@ class TrainingRun:
         self.balanced.unpersist()
 
 
+def training_sets(
+    df: DataFrame, key: str = KEY, fit_on: str = "all", only_if_minority: bool = False, seed: int = SEED, threshold_error: float = 0.0
+) -> TrainingSets:
+    """Run steps 1 to 6 on a feature table.  Raises when either class of the training rows is empty.
+
+    ``threshold_error`` is the rank error allowed for the median profit, 0 for the exact one.
+    """
+    split = with_split(df, key, seed)
+    fit_rows = split.where(F.col("split") == "train") if fit_on == "train" else split
+    labeler = fit_labeler(fit_rows, threshold_error)
+    folder = fit_folder(fit_rows)
+    rows, layout = model_input(split.drop("split"), labeler, folder, key)
+    rows = rows.withColumn("split", split_label(key, TRAIN_FRACTION, seed))
+    train = rows.where(F.col("split") == "train").drop("split")
+    test = rows.where(F.col("split") == "test").drop("split")
+    balanced, sizes = rebalance(train, LABEL, 1, seed, key, only_if_minority, counts=count_classes(train, LABEL))
+    return TrainingSets(labeler, folder, layout, train, test, balanced, sizes)
+
+
 def train_trend_model(
     df: DataFrame,
     key: str = KEY,
@@ -131,50 +167,37 @@ def train_trend_model(
     num_trees: int = 100,
     seed: int = SEED,
     model_path: str | None = None,
+    threshold_error: float = 0.0,
 ) -> TrainingRun:
     """Run steps 1 to 7 on a feature table and save the fitted pipeline to ``model_path``.
 
     Raises when either class of the training rows is empty.
     """
-    spark = df.sparkSession
-    split = with_split(df, key, seed)
-    fit_rows = split.where(F.col("split") == "train") if fit_on == "train" else split
-    labeler = fit_labeler(fit_rows)
-    folder = fit_folder(fit_rows)
-    rows, layout = model_input(split.drop("split"), labeler, folder, key)
-    rows = rows.withColumn("split", split_label(key, TRAIN_FRACTION, seed))
-    train = rows.where(F.col("split") == "train").drop("split")
-    test = rows.where(F.col("split") == "test").drop("split")
-    n0, n1 = count_classes(train, LABEL)
-    balanced, sizes = rebalance(train, LABEL, 1, seed, key, only_if_minority, counts=(n0, n1))
-    balanced = balanced.persist()
+    sets = training_sets(df, key, fit_on, only_if_minority, seed, threshold_error)
+    balanced = sets.balanced.persist()
     after0, after1 = count_classes(balanced, LABEL)
-    sizes.update({"n0_after": after0, "n1_after": after1})
-    log.info("class sizes before rebalancing: %s / %s; after: %s / %s; resampled: %s", n0, n1, after0, after1, sizes["resampled"])
+    sizes = sets.class_sizes | {"n0_after": after0, "n1_after": after1}
+    log.info("class sizes before rebalancing: %s / %s; after: %s / %s; resampled: %s", sizes["n0_before"], sizes["n1_before"], after0, after1, sizes["resampled"])
     model = forest(LABEL, "features", num_trees, seed).fit(balanced)
-    assembler = VectorAssembler(inputCols=layout, outputCol="features", handleInvalid="error")
-    pipeline = PipelineModel([labeler, folder, assembler, model])
-    path = model_path or fresh_path(spark, "trend_model")
+    pipeline = PipelineModel([sets.labeler, sets.folder, vector_assembler(sets.features), model])
+    path = model_path or fresh_path(df.sparkSession, "trend_model")
     # A caller's path must be free: the run never deletes what it did not write.
     pipeline.write().save(path)
-    predictions = score_rows(model, test, [key, LABEL])
-    return TrainingRun(pipeline, layout, labeler.getThreshold(), folder.getRareCols(), train, test, balanced, predictions, sizes, path)
+    predictions = score_rows(model, sets.test, [key, LABEL])
+    return TrainingRun(pipeline, sets.features, sets.labeler.getThreshold(), sets.folder.getRareCols(), sets.train, sets.test, balanced, predictions, sizes, path)
 
 
 def hold_out_metrics(run: TrainingRun) -> DataFrame:
     """Rows ``(metric, value)``: training and test sizes, accuracy, AUC and per-class scores.
 
-    All test-set metrics come from one evaluation plan over the persisted
-    predictions (one action), the same operator that evaluates stored runs.
+    All test-set metrics come from one count of the outcomes, by the same
+    operator that evaluates stored runs, so test rows are scored once.
     """
     spark = run.train.sparkSession
-    preds = run.predictions.persist()
-    preds.count()
     wanted = {"n": "n_test", "accuracy": "accuracy", "auc": "auc"}
     wanted.update({f"{m}_{c}": f"{m}_{c}" for c in ("0", "1") for m in ("precision", "recall", "f1")})
-    scored = preds.withColumn("__run", F.lit("hold_out"))
+    scored = run.predictions.withColumn("__run", F.lit("hold_out"))
     found = {wanted[r["metric"]]: r["value"] for r in evaluate_runs(scored, ["__run"]).collect() if r["metric"] in wanted}
-    preds.unpersist()
     values = {"n_train": float(run.class_sizes["n0_after"] + run.class_sizes["n1_after"]), **found}
     values.setdefault("n_test", 0.0)
     return spark.createDataFrame([(m, None if values.get(m) is None else float(values[m])) for m in METRIC_ORDER], "metric string, value double")
@@ -354,6 +377,96 @@ def clean_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics_of(train_trend_model(cleaned))
 
 
+def csv_export_to_trend_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole path: raw CSV export, cleaned CSV table, forest trained and evaluated on that file.
+
+    Both CSV tables are written below ``out_dir``, by default the work folder, as new
+    versions that replace earlier ones for readers.  The threshold is an approximate
+    median (1% rank error) and comes as one more metric.
+    """
+    out_dir = out_dir or work_dir(spark)
+    raw = spark.read.schema(RAW_EXPORT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/film_rows.parquet")
+    cleaned, _ = clean_export(read_raw_csv(spark, publish(raw, f"{out_dir}/raw_export", write_csv)))
+    table = read_typed_csv(spark, publish(cleaned, f"{out_dir}/cleaned_films", write_csv), cleaned.schema)
+    run = train_trend_model(table, threshold_error=0.01)
+    threshold = spark.createDataFrame([("threshold", run.threshold)], "metric string, value double")
+    return _metrics_of(run).union(threshold)
+
+
+def forest_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything about the forest's test rows as ``(part, item, measure, value)``.
+
+    Parts are the confusion ``matrix``, the per-class ``report``, the ROC ``curve`` and the
+    ``total`` accuracy and AUC, all from one count of the outcomes.
+    """
+    run = train_trend_model(features_table(spark, data_dir))
+    run.release()
+    group = ["__run"]
+    counts = outcome_counts(run.predictions.withColumn("__run", F.lit("hold_out")), group)
+    lists = cell_lists(counts, group, weight="n")
+    curve = curve_from_counts(score_counts(counts, group, weight="n"), group)
+
+    def rows(table: DataFrame, part: str, item: Column, measures: list[str]) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return table.select(F.lit(part).alias("part"), item.cast("string").alias("item"), F.inline(values))
+
+    total = metrics_from_counts(counts, group).where(F.col("metric").isin("accuracy", "auc"))
+    return (
+        rows(cells_from_lists(lists, group), "matrix", F.concat_ws(",", "actual", "predicted"), ["n"])
+        .union(rows(report_from_lists(lists, group), "report", F.col("class_name"), ["precision", "recall", "f1", "support"]))
+        .union(rows(curve, "curve", F.col("point"), ["threshold", "fpr", "tpr"]))
+        .union(total.select(F.lit("total"), F.lit("all"), "metric", "value"))
+    )
+
+
+def trend_forest_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class sizes of the training rows before and after rebalancing, for each way to train the forest."""
+    features = features_table(spark, data_dir)
+    jobs = {
+        "train_trend_forest": training_sets(features),
+        "train_trend_forest_minority_rebalance": training_sets(features, only_if_minority=True),
+        "train_fit_on_train_only": training_sets(features, fit_on="train"),
+        "clean_then_train": training_sets(clean_export(read_export(spark, data_dir), fresh_path(spark, "film_cleaned"))[0]),
+    }
+    rows = []
+    for job, sets in jobs.items():
+        sizes = sets.class_sizes
+        after = count_classes(sets.balanced, LABEL)
+        rows += [(job, k, sizes[f"n{k}_before"], after[k], sizes["resampled"]) for k in (0, 1)]
+    return spark.createDataFrame(rows, f"job string, {LABEL} int, n_before bigint, n_after bigint, resampled boolean")
+
+
+def catalog_scorer(run: TrainingRun) -> PipelineModel:
+    """The forest for tables that hold genre texts instead of the genre columns it was trained on."""
+    _, folder, assembler, model = run.pipeline.stages
+    return PipelineModel([GenreColumns(GENRES_COLUMN, folder.getInputCols()), folder, assembler, model])
+
+
+def score_catalog(records: DataFrame, scorer: PipelineModel, key: str = KEY) -> DataFrame:
+    """Rows ``(key, score, prediction)`` of films with the base measures and a genre text.
+
+    Both are NULL for a film that lacks one of the measures.
+    """
+    known = reduce(Column.__and__, (F.col(c).isNotNull() for c in BASE_FEATURES))
+    scored = score_rows(scorer, records.withColumn("__known", known).fillna(0.0, list(BASE_FEATURES)), [key, "__known"])
+    score = F.when(F.col("__known"), F.col("score"))
+    return scored.select(key, score.alias("score"), (score > 0.5).cast("int").cast("double").alias("prediction"))
+
+
+def predict_catalog_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend of every dated film of the raw export, by the forest trained on the feature table.
+
+    The scorer is saved and loaded, as a job that scores each new export would do.
+    """
+    run = train_trend_model(features_table(spark, data_dir))
+    run.release()
+    path = fresh_path(spark, "catalog_scorer")
+    catalog_scorer(run).write().save(path)
+    merged = stage_table(merged_records(spark, data_dir), "merged_records")
+    filled = MedianImputer(list(BASE_FEATURES)).fit(merged).transform(merged)
+    return score_catalog(drop_missing(filled), PipelineModel.load(path))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five films with the smallest id, all columns."""
     return preview(features_table(spark, data_dir), 5, KEY)
@@ -365,10 +478,10 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feature table as CSV and read it back with inferred types."""
-    path = fresh_path(spark, "features_csv")
-    write_csv(features_table(spark, data_dir), path)
-    return read_typed_csv(spark, path)
+    """Write the feature table as CSV, read it back with inferred types and widen these to the table's own."""
+    table = features_table(spark, data_dir)
+    back = read_typed_csv(spark, publish(table, f"{work_dir(spark)}/features_csv", write_csv))
+    return back.select(*[F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in table.schema.fields])
 
 
 # ---------------------------------------------------------------- reference SQL

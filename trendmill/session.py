@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,35 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """Numbers of the versions in ``folder``, and whether each is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = (status.getPath() for status in files.listStatus(path))
+    marks = {p.getName(): files.exists(p.suffix("/_SUCCESS")) for p in found}
+    return {int(name[2:]): done for name, done in marks.items() if re.fullmatch(r"v-\d+", name)}
+
+
+def publish(df: DataFrame, folder: str, write: Callable[[DataFrame, str], None]) -> str:
+    """Write ``df`` as the newest version of the table in ``folder`` and return its path.
+
+    Readers ask ``current_version``, which names the newest version written to its end.
+    So the new output takes the place of the old one at once and whole, a run that
+    fails changes nothing, and jobs that still read the old version go on.  Nothing is
+    deleted; remove old versions when no job needs them.
+    """
+    path = f"{folder}/v-{max(_versions(df.sparkSession, folder), default=0) + 1:06d}"
+    write(df, path)
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """Path of the newest complete version in ``folder``."""
+    complete = [number for number, done in _versions(spark, folder).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete version in {folder}")
+    return f"{folder}/v-{max(complete):06d}"
