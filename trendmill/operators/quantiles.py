@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 # Sketch accuracy for a bracket: rank error 1e-3 of the values inside the last one.
 BRACKET_ACCURACY = 1000
+# Size of a stored quantile sketch: rank error well below 1% for any number of values.
+SUMMARY_SIZE = 1000
 # So many values of a column are few enough for one task to sort.
 FEW_VALUES = 1_000_000
 
@@ -166,3 +168,27 @@ def medians_frame(spark, medians: dict[str, float | None]) -> DataFrame:
     """The medians as rows ``(column_name, median_value)`` in the given column order."""
     schema = T.StructType([T.StructField("column_name", T.StringType(), False), T.StructField("median_value", T.DoubleType(), True)])
     return spark.createDataFrame([(c, None if v is None else float(v)) for c, v in medians.items()], schema)
+
+
+def summarize_parts(df: DataFrame, part: str, columns: list[str], k: int = SUMMARY_SIZE) -> DataFrame:
+    """Rows ``(part, column_name, n, summary)``: a mergeable quantile sketch of each column in each part of a table.
+
+    Store them, and add those of new parts as data arrives; earlier rows are not read
+    again.  The rank error of merged summaries does not grow with their number.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    long = df.select(part, F.inline(values)).where("value is not null")
+    return long.groupBy(part, "column_name").agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", k).alias("summary"))
+
+
+def medians_from_summaries(summaries: DataFrame) -> dict[str, float | None]:
+    """Approximate median of each column over all summarized parts: an actual value, within 1% rank error."""
+    merged = summaries.groupBy("column_name").agg(F.kll_merge_agg_double("summary").alias("summary"))
+    return {r["column_name"]: r["m"] for r in merged.select("column_name", F.kll_sketch_get_quantile_double("summary", F.lit(0.5)).alias("m")).collect()}
+
+
+def running_medians(summaries: DataFrame, part: str) -> DataFrame:
+    """Rows ``(part, column_name, n, median_value)`` as things stood once each part was added, in ascending order."""
+    so_far = Window.partitionBy("column_name").orderBy(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = summaries.select(part, "column_name", F.sum("n").over(so_far).alias("n"), F.kll_merge_agg_double("summary").over(so_far).alias("summary"))
+    return merged.select(part, "column_name", "n", F.kll_sketch_get_quantile_double("summary", F.lit(0.5)).alias("median_value"))

@@ -54,8 +54,10 @@ from trendmill.operators.explore import group_summary
 from trendmill.operators.metrics import cell_lists, cells_from_lists, curve_from_counts, outcome_counts, report_from_lists, score_counts
 from trendmill.operators.model import forest, importance_frame, score_rows
 from trendmill.operators.profiling import column_profile, preview
+from trendmill.operators.quantiles import running_medians as medians_so_far
+from trendmill.operators.quantiles import summarize_parts
 from trendmill.operators.sampling import class_counts, copy_counts, count_classes, rebalance, resample_ratio, split_label
-from trendmill.plans.cleaning import clean_export, merged_records, read_export
+from trendmill.plans.cleaning import REPORT_MEASURES, clean_export, merged_records, read_export
 from trendmill.plans.evaluation import evaluate_runs, metrics_from_counts
 from trendmill.session import fresh_path, publish, stage_table, work_dir
 from trendmill.sources.catalog import read_table
@@ -467,6 +469,17 @@ def predict_catalog_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_catalog(drop_missing(filled), PipelineModel.load(path))
 
 
+def running_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medians of the measures and profit as they stood after each release year.
+
+    Every year's films leave a small summary in the work folder; the medians come
+    from these alone, so a new year is added by appending its own summary.
+    """
+    path = fresh_path(spark, "year_summaries")
+    summarize_parts(features_table(spark, data_dir), "year", [*REPORT_MEASURES, "profit"]).write.parquet(path)
+    return medians_so_far(spark.read.parquet(path), "year").withColumnRenamed("column_name", "measure")
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five films with the smallest id, all columns."""
     return preview(features_table(spark, data_dir), 5, KEY)
