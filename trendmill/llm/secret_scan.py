@@ -14,7 +14,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -45,10 +44,16 @@ LONGEST_WORD = 24
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
+#: Values whose cost is remembered with a list of words.
+REMEMBERED = 10_000
+
+
 class Ranks(dict):
-    """Words in lower case with their places in a guessing list, from 1; hashed by identity, to be a cache key."""
+    """Words in lower case with their places in a guessing list, from 1, and the costs found with them."""
 
-    __hash__ = object.__hash__
+    def __init__(self, *words):
+        super().__init__(*words)
+        self.costs: dict[str, float] = {}
 
 
 _RANKS = Ranks({word: i + 1 for i, word in enumerate(COMMON_WORDS)})
@@ -88,7 +93,6 @@ def _segments(value: str, ranks: Ranks):
                     yield i, j, math.log10(len(_KEYBOARD) * 40 * (j - i))
 
 
-@lru_cache(maxsize=10_000)
 def guess_cost(value: str, ranks: Ranks = _RANKS) -> float:
     """Log10 of the fewest guesses that find ``value``, by dynamic programming over its segmentations.
 
@@ -109,9 +113,19 @@ def guess_cost(value: str, ranks: Ranks = _RANKS) -> float:
     return best[-1]
 
 
+def _known_cost(value: str, ranks: Ranks) -> float:
+    """``guess_cost``, worked out once for values that occur again; forgotten with the list of words."""
+    cost = ranks.costs.get(value)
+    if cost is None:
+        if len(ranks.costs) >= REMEMBERED:
+            ranks.costs.clear()
+        cost = ranks.costs[value] = guess_cost(value, ranks)
+    return cost
+
+
 def value_cost(value: str, ranks: Ranks = _RANKS) -> float:
     """``guess_cost`` of a value of any length: that of its costliest piece, as the whole takes no fewer guesses."""
-    return max(guess_cost(value[at : at + PIECE], ranks) for at in range(0, len(value), PIECE))
+    return max(_known_cost(value[at : at + PIECE], ranks) for at in range(0, len(value), PIECE))
 
 
 def find_secrets(text: str | None, least_cost: float = 10.0, ranks: Ranks = _RANKS) -> list[tuple[str, int, int]]:
