@@ -8,12 +8,12 @@ single characters, until some language knows one of them.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ from .subwords import blocks
 
 UNDETERMINED = "und"
 LONGEST = 5
-_WORD = re.compile(r"[^\W\d_]+")
+# combining marks belong to the letters of many scripts; number signs are no letters
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def _pieces(word: str, length: int) -> list[str]:
