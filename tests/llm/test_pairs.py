@@ -178,17 +178,22 @@ def test_prefix_hashes_answer_spans():
         assert one.common_extension(i, other, j) == expected
 
 
-def test_fingerprints_follow_edits(spark):
+def test_texts_compare_with_others_of_their_row(spark):
     rng = random.Random(9)
-    texts = [" ".join(words(rng, rng.randrange(1, 200))) for _ in range(40)]
-    rows = [(7 * i, t, 0, "x") for i, t in enumerate(texts)] + [(-5, None, 0, "x"), (-6, "", 0, "x"), (-7, texts[0], 0, "x")]
-    found = {r["doc_id"]: r for r in prefix_hashes.fingerprint_edits(spark.createDataFrame(rows, SCHEMA)).collect()}
-    order = sorted(((r[0], r[1] or "") for r in rows), reverse=True)
+    rows = []
+    for i in range(40):
+        text = " ".join(words(rng, rng.randrange(1, 200)))
+        half = rng.randrange(len(text))
+        rows.append((i, text, text[:half] + "\u00e9" + text[half:], " ".join(words(rng, 50)), half))
+    rows += [(90, None, "", None, 0), (91, rows[0][1], rows[0][1], rows[0][1], len(rows[0][1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, stranger string, n_chars int")
+    found = {r["doc_id"]: r for r in prefix_hashes.compare_texts(docs, ["edited", "stranger"]).collect()}
     assert len(found) == len(rows)
-    for i, (doc_id, text) in enumerate(order):
-        half, after = len(text) // 2, order[(i + 1) % len(order)][1]
-        assert found[doc_id]["edited_text"] == text[: len(text) - half] + after[:half]
-    assert found[-7]["fingerprint"] == found[0]["fingerprint"]
-    assert found[-5]["near_next"] == 1.0 and all(0 <= r["near_edited"] <= 1 for r in found.values())
-    alone = prefix_hashes.fingerprint_edits(spark.createDataFrame(rows[:1], SCHEMA)).collect()
-    assert len(alone) == 1 and alone[0]["edited_text"][: len(texts[0]) - len(texts[0]) // 2] == texts[0][: len(texts[0]) - len(texts[0]) // 2]
+    for doc_id, text, edited, _, half in rows:
+        row = found[doc_id]
+        assert row["start_edited"] == half and row["n_chars"] == len(text or "") and row["fingerprint"] == prefix_hashes.fingerprint(text or "")
+        assert row["edited_fingerprint"] == prefix_hashes.fingerprint(edited)
+    close, far = ([r[name] for r in found.values() if r["n_chars"] > 300] for name in ("near_edited", "near_stranger"))
+    assert min(close) > 0.6 and sorted(far)[len(far) // 2] < 0.4
+    assert found[90]["near_stranger"] == found[91]["near_edited"] == 1.0
+    assert prefix_hashes.compare_texts(docs.limit(0), ["edited"]).count() == 0

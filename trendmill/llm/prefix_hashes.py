@@ -12,9 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MODULI = (2147483647, 2147483629)
 BASES = (911382323, 972663749)
@@ -121,68 +119,36 @@ def likeness(one: str, other: str) -> float:
     return sum(x in a and x in b for x in lowest) / len(lowest)
 
 
-def _in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
-    """Number each row's ``part``: ranges of ``doc_id`` of about equal size, 0 for the smallest ids and nulls."""
-    docs = docs.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))))
-    borders = docs.agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] or []
-    splits = [float("-inf"), *sorted({b for b in borders if b > float("-inf")} or {0.0}), float("inf")]
-    return Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(docs)
+def compare_texts(docs: DataFrame, others: list[str]) -> DataFrame:
+    """Fingerprint every text and compare it with other texts of its row.
 
-
-def _with_successors(docs: DataFrame) -> DataFrame:
-    """Rows by descending ``doc_id`` within ranges, each range followed by a copy of the next one's first row.
-
-    The last range is followed by the very first row.  Copies have ``own`` false.
-    Only the first id of each range passes through the driver.
+    ``docs`` needs ``doc_id``, ``text`` and the text columns named in ``others``; further
+    columns are ignored, and null texts count as empty.  Returns one row per input row:
+    ``doc_id``, ``n_chars`` and ``fingerprint``, and for each column ``x`` of ``others``
+    its ``x_fingerprint``, the likeness of both fingerprints ``near_x``, and ``start_x``,
+    how many characters both texts share from the start on.
     """
-    spark = docs.sparkSession
-    ranges = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = _in_ranges(docs.withColumn("digest", F.xxhash64("text")), ranges)
-    firsts = rows.groupBy("part").agg(F.max(F.struct("place", "digest")).alias("row")).orderBy(F.desc("part")).collect()
-    follows = [(r["row"]["place"], r["row"]["digest"], firsts[i - 1]["part"]) for i, r in enumerate(firsts)]
-    copies = spark.createDataFrame(follows, "place double, digest long, before double")
-    copied = rows.join(F.broadcast(copies), ["place", "digest"]).withColumn("part", F.col("before")).drop("before")
-    every = rows.withColumn("own", F.lit(True)).unionByName(copied.withColumn("own", F.lit(False)))
-    return every.repartition("part").sortWithinPartitions("part", F.desc("own"), F.desc("place"), F.desc("digest"))
-
-
-def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text, and what it becomes when its second half is replaced by the next text's start.
-
-    ``docs`` needs numeric ``doc_id`` and ``text``; other columns are ignored.  The
-    last half of the characters (rounded down) gives way to as many first
-    characters of the next text by descending ``doc_id``, or to all it has; the
-    last text is followed by the first.  Rows of one id are ordered by a hash of
-    their text, rows without an id come last, and null texts count as empty.
-
-    Returns one row per input row: ``doc_id``, ``n_chars``, ``edited_text``,
-    ``fingerprint``, ``edited_fingerprint``, and the likeness of the fingerprint to
-    the edited text's (``near_edited``) and to the next text's (``near_next``).
-    """
-    docs = docs.select("doc_id", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [None, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    columns = {"n_chars": pa.int64(), "fingerprint": pa.string()}
+    for name in others:
+        columns |= {f"{name}_fingerprint": pa.string(), f"near_{name}": pa.float64(), f"start_{name}": pa.int64()}
+
+    def compared(texts: tuple[str | None, ...]) -> tuple:
+        text, *rest = (t or "" for t in texts)
+        own, hashes = fingerprint(text), PrefixHashes(text)
+        row = [len(text), own]
+        for other in rest:
+            found = fingerprint(other)
+            row += [found, likeness(own, found), hashes.common_extension(0, PrefixHashes(other), 0)]
+        return tuple(row)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            types[0] = batch.schema.field("doc_id").type
             for at in range(0, batch.num_rows, 1000):
-                done = []
                 part = batch.slice(at, 1000)
-                for doc_id, raw, own in zip(part.column("doc_id").to_pylist(), part.column("text"), part.column("own").to_pylist()):
-                    text = raw.as_py() or ""
-                    own_print = fingerprint(text)
-                    if held is not None:
-                        last_id, last_text, last_print = held
-                        half = len(last_text) // 2
-                        edited = last_text[: len(last_text) - half] + text[:half]
-                        edited_print = fingerprint(edited)
-                        done.append((last_id, len(last_text), edited, last_print, edited_print, likeness(last_print, edited_print), likeness(last_print, own_print)))
-                    held = (doc_id, text, own_print) if own else None
-                columns = zip(*done) if done else [[] for _ in names]
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
-
-    schema = f"doc_id {id_type}, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return _with_successors(docs).select("doc_id", "text", "own").mapInArrow(run, schema)
+                rows = map(compared, zip(*(part.column(name).to_pylist() for name in ("text", *others))))
+                found = [pa.array(values, kind) for values, kind in zip(zip(*rows), columns.values())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *found], names=["doc_id", *columns])
+
+    kinds = {pa.int64(): "long", pa.string(): "string", pa.float64(): "double"}
+    schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *(f"{name} {kinds[kind]}" for name, kind in columns.items())])
+    return docs.select("doc_id", "text", *others).mapInArrow(run, schema)

@@ -19,7 +19,6 @@ from .labelled import is_held_out
 from .language import fit_languages
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
-from .prefix_hashes import fingerprint_edits
 from .quality import fit_quality
 from .secret_scan import KINDS, secret_spans, word_ranks
 from .substrings import remove_repeated_passages
@@ -90,13 +89,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of its text with the second half replaced."""
-    found = fingerprint_edits(read_table(spark, data_dir, "documents"))
-    digest = F.sha2("edited_text", 256).alias("edited_sha256")
-    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article text of every page."""
     pages = read_table(spark, data_dir, "pages")
