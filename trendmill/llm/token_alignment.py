@@ -16,6 +16,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from trendmill.session import stage_table
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLANK = "▁"
 PIECE_BORDER = re.compile(r" (?<=\S )(?=\S)")
-# Pieces of text whose alignment a task remembers, and characters aligned at once.
-REMEMBERED = 500_000
-BLOCK_CHARS = 1 << 21
+# Pieces of text whose alignment a process remembers, and characters aligned at once.
+REMEMBERED = 200_000
+BLOCK_CHARS = 1 << 18
 # At most this many id pairs are sent to every task; the others meet their counts in a join.
 COMMON_PAIRS = 100_000
 
@@ -59,7 +60,7 @@ def _counted(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Aligner:
-    """Aligns the tokens of texts; remembers pieces, so build one per task."""
+    """Aligns the tokens of texts, and remembers their pieces up to a bound."""
 
     def __init__(self, byte_model: bytes, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -151,6 +152,12 @@ class Aligner:
             yield tuple(map(sum, sizes)), ";".join(written), pairs, links.astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _aligner(byte_model: bytes, piece_model: bytes) -> Aligner:
+    """The aligner of this Python process, so that the tasks it runs one after another share what it knows."""
+    return Aligner(byte_model, piece_model)
+
+
 def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenizer: str | None = None) -> DataFrame:
     """Align the tokens of a byte-level and a piece tokenizer over every text.
 
@@ -179,7 +186,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_token
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "groups", "first", "second", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*models)
+        aligner = _aligner(*models)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             at = size = 0
