@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ from trendmill.session import stage_table
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLANK = "▁"
 PIECE_BORDER = re.compile(r" (?<=\S )(?=\S)")
-# Pieces of text whose alignment a process remembers, and characters aligned at once.
+# Pieces of text whose alignment a process remembers, and bytes of text aligned at once.
 REMEMBERED = 200_000
-BLOCK_CHARS = 1 << 18
+BLOCK_BYTES = 1 << 18
 # At most this many id pairs are sent to every task; the others meet their counts in a join.
 COMMON_PAIRS = 100_000
 
@@ -188,12 +189,13 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str | None = None, piece_token
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*models)
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
             at = size = 0
-            for i, text in enumerate(texts, 1):
-                size += len(text)
-                if size >= BLOCK_CHARS or i == len(texts):
-                    yield aligned(batch.column("doc_id").slice(at, i - at), list(aligner.align(texts[at:i])))
+            for i, length in enumerate(pc.binary_length(batch.column("text")).to_pylist(), 1):
+                size += length or 0
+                if size >= BLOCK_BYTES or i == batch.num_rows:
+                    block = batch.slice(at, i - at)
+                    texts = [text or "" for text in block.column("text").to_pylist()]
+                    yield aligned(block.column("doc_id"), list(aligner.align(texts)))
                     at, size = i, 0
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
