@@ -176,29 +176,36 @@ def _remaining_pairs(apart: DataFrame, texts: DataFrame, size: int, percent: int
     overlaps alone, or has such a shingle in common.  A set needs a known number of
     them to reach the limit, and may leave out as many (but one) of its most common
     ones when partners are looked up.
+
+    A pair of different components has a member outside the largest one of its pivot,
+    so partners are looked up from there only: the many copies that already hang
+    together are never compared with each other.
     """
+    largest = apart.groupBy("pivot", "root").agg(F.count("*").alias("n")).groupBy("pivot").agg(F.max(F.struct("n", "root")).alias("largest"))
+    placed = apart.join(largest, "pivot").select("pivot", "node", "root", (F.col("root") != F.col("largest.root")).alias("outside"))
     found = _against(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")), texts, size)
     found = found.select(F.col("b").alias("pivot"), F.col("a").alias("node"), F.col("n_a").alias("n"), "shared", "own")
-    found = stage_table(found.join(apart, ["pivot", "node"]), "differences")
+    found = stage_table(found.join(placed, ["pivot", "node"]), "differences")
     other = found.select("pivot", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "shared", "own")])
 
     def fits(extra: str) -> str:
         return f"(least(shared, shared_b) + {extra}) * {100 + percent} >= {percent} * (n + n_b)"
 
-    shapes = found.select("pivot", "n", "shared").distinct()
-    fitting = shapes.join(shapes.select("pivot", F.col("n").alias("n_b"), F.col("shared").alias("shared_b")), "pivot").where(fits("0"))
-    alike = found.drop("own").join(fitting, ["pivot", "n", "shared"]).join(other.drop("own_b"), ["pivot", "n_b", "shared_b"])
-    alike = alike.where("node < node_b and root != root_b").select("node", "node_b")
+    shapes = other.select("pivot", "n_b", "shared_b").distinct()
+    outside = found.where("outside").select("pivot", "node", "root", "n", "shared")
+    fitting = outside.select("pivot", "n", "shared").distinct().join(shapes, "pivot").where(fits("0"))
+    alike = outside.join(fitting, ["pivot", "n", "shared"]).join(other.drop("own_b"), ["pivot", "n_b", "shared_b"])
+    alike = alike.where("root != root_b").select("node", "node_b")
 
-    own = found.select("pivot", "node", "root", F.explode("own").alias("shingle"), F.expr(f"size(own) - greatest(ceil({percent} * n / 100) - shared, 1) + 1").alias("looked_up"))
-    common = own.groupBy("pivot", "shingle").agg(F.count("*").alias("times")).where("times > 1")
-    # shingles of one member only come first in the order and need no look-up
-    kept = own.join(common, ["pivot", "shingle"]).groupBy("pivot", "node", "root", "looked_up").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("order"))
+    own = found.select("pivot", "node", "root", "outside", F.explode("own").alias("shingle"), F.expr(f"size(own) - greatest(ceil({percent} * n / 100) - shared, 1) + 1").alias("looked_up"))
+    common = own.groupBy("pivot", "shingle").agg(F.count("*").alias("times"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
+    # shingles of one component only come first in the order and need no look-up
+    kept = own.join(common, ["pivot", "shingle"]).groupBy("pivot", "node", "root", "outside", "looked_up").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("order"))
     kept = kept.join(found.select("pivot", "node", F.size("own").alias("n_own")), ["pivot", "node"])
-    keys = kept.select("pivot", "node", "root", F.explode(F.expr("slice(order, 1, cast(greatest(looked_up - (n_own - size(order)), 0) as int))")).alias("key"))
-    keys = keys.select("pivot", "key.shingle", "node", "root")
-    met = keys.join(keys.select("pivot", "shingle", F.col("node").alias("node_b"), F.col("root").alias("root_b")), ["pivot", "shingle"])
-    met = met.where("node < node_b and root != root_b").select("pivot", "node", "node_b").distinct()
+    keys = kept.select("pivot", "node", "root", "outside", F.explode(F.expr("slice(order, 1, cast(greatest(looked_up - (n_own - size(order)), 0) as int))")).alias("key"))
+    keys = keys.select("pivot", "key.shingle", "node", "root", "outside")
+    met = keys.where("outside").join(keys.select("pivot", "shingle", F.col("node").alias("node_b"), F.col("root").alias("root_b")), ["pivot", "shingle"])
+    met = met.where("root != root_b").select("pivot", "node", "node_b").distinct()
     met = met.join(found.drop("root"), ["pivot", "node"]).join(other.drop("root_b"), ["pivot", "node_b"]).where(fits("size(array_intersect(own, own_b))"))
     return alike.union(met.select("node", "node_b")).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
 
