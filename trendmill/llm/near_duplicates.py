@@ -238,9 +238,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_size: int = 5, percent: int =
     members = stage_table(_with_pivots(members), "bands")
     pairs = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     links = _links(pairs, nodes, texts, shingle_size, percent)
-    apart = stage_table(_apart(members, connected_components(links)), "apart")
-    links = links.union(_links(_remaining_pairs(apart, texts, shingle_size, percent), nodes, texts, shingle_size, percent))
     roots = connected_components(links)
+    apart = stage_table(_apart(members, roots), "apart")
+    further = _links(_remaining_pairs(apart, texts, shingle_size, percent), nodes, texts, shingle_size, percent)
+    if not further.isEmpty():
+        # the components found so far stand for their links
+        roots = connected_components(further.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     groups = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = groups.groupBy("root").agg(F.min("first_id").alias("group_id"))
