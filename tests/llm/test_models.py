@@ -65,6 +65,14 @@ def test_language_backs_off_to_pieces_of_unknown_words():
     assert language.train([], []).predict("word") == ("und", 0.0)
 
 
+def test_language_is_found_once_for_filter_and_output(spark):
+    model = language.train(["the other thing and then"] * 2 + ["der schein ist nicht"] * 2, ["en", "en", "de", "de"])
+    texts = spark.createDataFrame([("the thing",), ("nicht der schein",), ("123",), (None,)], "text string")
+    found = texts.select("text", model.identify(F.col("text")).alias("found")).where("found.score >= 0.5").select("text", "found.lang_pred")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in found.collect()} == {("the thing", "en"), ("nicht der schein", "de")}
+
+
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(0).random((4000, 3))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.5)).astype(float)

@@ -82,14 +82,19 @@ class LanguageModel:
         return self.languages[best], float(evidence[best] / evidence.sum())
 
     def identify(self, text: Column) -> Column:
-        """Column of (``lang_pred``, ``score``) for each text."""
+        """Column of (``lang_pred``, ``score``) for each text.
+
+        Spark may repeat a deterministic function for every filter and output that uses it,
+        each time in Python processes of their own.  This one is marked as not
+        deterministic, so that each text is read once and each task holds the model once.
+        """
         model = self
 
         @F.pandas_udf("lang_pred string, score double")
         def identified(texts: pd.Series) -> pd.DataFrame:
             return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-        return identified(text)
+        return identified.asNondeterministic()(text)
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: list[str], most: int, scores: list[np.ndarray]) -> dict[str, int]:
